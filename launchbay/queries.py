@@ -10,8 +10,11 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from launchbay.plans import audits, prepare, reports
+from launchbay.operators.regression import fit_least_squares_iterative
+from launchbay.plans import audits, modeling, prepare, reports
+from launchbay.schemas import FEATURES, LABEL, SEED, TEST_SIZE
 from launchbay.session import tables_key, work_dir
 from launchbay.sources import sinks
 from launchbay.sources.tables import read_table
@@ -176,3 +179,112 @@ def confusion_matrix_with_undecided(spark: SparkSession, tables_dir: str) -> Dat
 def daily_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC inspection day, the four cells of distinct screenings."""
     return reports.daily_confusion_counts(read_table(spark, tables_dir, "screenings"))
+
+
+# --- price model ----------------------------------------------------------
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven price features as doubles and the price, per model input row."""
+    return modeling.assemble_features(model_input_frame(spark, tables_dir))
+
+
+def split_sizes(spark: SparkSession, tables_dir: str, test_size: float = TEST_SIZE) -> DataFrame:
+    """``n, train_n, test_n`` of the price-model split, before any row moves."""
+    n = model_input_frame(spark, tables_dir).count()
+    train_n, test_n = modeling.split_sizes(n, test_size)
+    return spark.createDataFrame([(n, train_n, test_n)], "n bigint, train_n bigint, test_n bigint")
+
+
+def seeded_shuffle(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Every model input row with a seeded, partition-independent ``row_id``."""
+    positioned, _ = modeling.seeded_shuffle(model_input_frame(spark, tables_dir), seed)
+    return positioned
+
+
+def _split(spark: SparkSession, tables_dir: str, query: str) -> tuple[modeling.Split, str]:
+    split = modeling.split_train_test(model_input_frame(spark, tables_dir))
+    out = output_dir(spark, tables_dir, query)
+    for name, table in modeling.split_tables(split).items():
+        sinks.write_table(table, f"{out}/{name}")
+    return split, out
+
+
+def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model input rows with ``row_id`` and ``train``/``test`` side (seed 3,
+    test size 0.2); also writes ``X_train``, ``X_test``, ``y_train``, ``y_test``."""
+    split, _ = _split(spark, tables_dir, "split_train_test")
+    return split.rows
+
+
+def _fitted(spark: SparkSession, tables_dir: str, query: str):
+    split, out = _split(spark, tables_dir, query)
+    train = spark.read.parquet(f"{out}/X_train").join(spark.read.parquet(f"{out}/y_train"),
+                                                      "row_id")
+    return split, modeling.fit_price_model(train), out
+
+
+def fit_price_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares weights fitted on the written training rows; fails on
+    rank-deficient features."""
+    _, model, _ = _fitted(spark, tables_dir, "fit_price_regression")
+    return model.coefficients(spark)
+
+
+def predict_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``row_id, price, prediction`` for every test row."""
+    split, model, _ = _fitted(spark, tables_dir, "predict_price")
+    return modeling.score(split.test(), model).select("row_id", LABEL, "prediction")
+
+
+def evaluate_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R², MAE and max error of the price model on the test rows; written
+    as ``metrics``."""
+    split, model, out = _fitted(spark, tables_dir, "evaluate_regression")
+    metrics = modeling.evaluate(modeling.score(split.test(), model))
+    return _publish(spark, metrics, f"{out}/metrics")
+
+
+def score_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model input row scored by the training-row model; written as
+    ``scored_model_input``."""
+    split, model, out = _fitted(spark, tables_dir, "score_model_input")
+    scored = modeling.score(split.rows, model).select("row_id", "split", LABEL, "prediction")
+    return _publish(spark, scored, f"{out}/scored_model_input")
+
+
+def _all_rows_model(spark: SparkSession, tables_dir: str):
+    rows = modeling.assemble_features(model_input_frame(spark, tables_dir))
+    return rows, modeling.fit_price_model(rows)
+
+
+def fit_price_regression_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares weights fitted on every model input row."""
+    _, model = _all_rows_model(spark, tables_dir)
+    return model.coefficients(spark)
+
+
+def fit_price_regression_iterative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The all-rows weights reached by MLlib's L-BFGS, with its iterations."""
+    rows = modeling.assemble_features(model_input_frame(spark, tables_dir))
+    model = fit_least_squares_iterative(rows, FEATURES, LABEL)
+    return (model.coefficients(spark)
+            .withColumn("iterations", F.lit(model.iterations).cast("int")))
+
+
+def residual_metrics_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample R², MAE and max error of the all-rows model."""
+    rows, model = _all_rows_model(spark, tables_dir)
+    return modeling.evaluate(modeling.score(rows, model))
+
+
+def error_by_shuttle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The all-rows model's errors per exact shuttle type."""
+    model_input = model_input_frame(spark, tables_dir)
+    _, model = _all_rows_model(spark, tables_dir)
+    scored = model_input.select("shuttle_type", LABEL, model.prediction().alias("prediction"))
+    return modeling.error_by_group(scored, "shuttle_type")
+
+
+def feature_variance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct values and variance of each candidate feature; constants flagged."""
+    return modeling.feature_variance_check(model_input_frame(spark, tables_dir))
