@@ -218,9 +218,7 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, tables_dir: str, query: str):
     split, out = _split(spark, tables_dir, query)
-    train = spark.read.parquet(f"{out}/X_train").join(spark.read.parquet(f"{out}/y_train"),
-                                                      "row_id")
-    return split, modeling.fit_price_model(train), out
+    return split, modeling.fit_price_model(split.train()), out
 
 
 def fit_price_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
