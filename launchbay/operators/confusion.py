@@ -20,13 +20,15 @@ def _cell(i: int, j: int) -> str:
     return f"_cell_{i}_{j}"
 
 
-def _cell_counts(actual: str, predicted: str, labels: Sequence[int]):
+def cell_counts(actual: str, predicted: str, labels: Sequence[int]):
+    """One ``count_if`` per (actual, predicted) label pair."""
     a, p = F.col(actual), F.col(predicted)
     return [F.count_if((a == F.lit(i)) & (p == F.lit(j))).alias(_cell(i, j))
             for i in labels for j in labels]
 
 
-def _dense_rows(actual: str, labels: Sequence[int], prefix: str = "predicted_"):
+def dense_rows(actual: str, labels: Sequence[int], prefix: str = "predicted_"):
+    """Generator laying ``cell_counts`` out as one row per actual label."""
     return F.inline(F.array(*[
         F.struct(F.lit(i).cast("int").alias(actual),
                  *[F.col(_cell(i, j)).alias(f"{prefix}{j}") for j in labels])
@@ -40,8 +42,8 @@ def dense_confusion_matrix(df: DataFrame, actual: str = "y_actual",
 
     Rows with a null label or a label outside ``labels`` are not counted.
     """
-    cells = df.agg(*_cell_counts(actual, predicted, labels))
-    return cells.select(_dense_rows(actual, labels))
+    cells = df.agg(*cell_counts(actual, predicted, labels))
+    return cells.select(dense_rows(actual, labels))
 
 
 def grouped_confusion_cells(df: DataFrame, group: str, actual: str = "y_actual",
@@ -50,12 +52,16 @@ def grouped_confusion_cells(df: DataFrame, group: str, actual: str = "y_actual",
     """Long-form cells per group: ``group, actual, predicted, count`` with
     every label pair present for each group that has a counted row."""
     counted = df.filter(F.col(actual).isin(*labels) & F.col(predicted).isin(*labels))
-    cells = counted.groupBy(group).agg(*_cell_counts(actual, predicted, labels))
-    pairs = F.inline(F.array(*[
+    cells = counted.groupBy(group).agg(*cell_counts(actual, predicted, labels))
+    return cells.select(group, long_cells(actual, predicted, labels))
+
+
+def long_cells(actual: str, predicted: str, labels: Sequence[int]):
+    """Generator laying ``cell_counts`` out as one row per label pair."""
+    return F.inline(F.array(*[
         F.struct(F.lit(i).cast("int").alias(actual), F.lit(j).cast("int").alias(predicted),
                  F.col(_cell(i, j)).alias("count"))
         for i in labels for j in labels]))
-    return cells.select(group, pairs)
 
 
 def confusion_counts(df: DataFrame, actual: str = "y_actual",

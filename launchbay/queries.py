@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from launchbay.operators.regression import fit_least_squares_iterative
 from launchbay.plans import audits, modeling, prepare, reports
 from launchbay.schemas import FEATURES, LABEL, SEED, TEST_SIZE
-from launchbay.session import tables_key, work_dir
+from launchbay.session import run_id, tables_key, work_dir
 from launchbay.sources import sinks
 from launchbay.sources.tables import read_table
+from launchbay.streaming import jobs as streaming
 
 
 def output_dir(spark: SparkSession, tables_dir: str, query: str) -> str:
@@ -286,3 +287,76 @@ def error_by_shuttle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_variance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values and variance of each candidate feature; constants flagged."""
     return modeling.feature_variance_check(model_input_frame(spark, tables_dir))
+
+
+# --- streaming ------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, tables_dir: str, query: str) -> tuple[str, str]:
+    """A fresh output folder and checkpoint folder for one run of a stream."""
+    base = work_dir(spark, "streams", tables_key(tables_dir), query, run_id())
+    return base + "/output", base + "/checkpoint"
+
+
+def stream_capacity_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean capacity per shuttle type, kept current as shuttles stream in."""
+    out, checkpoint = _stream_dirs(spark, tables_dir, "stream_capacity_means")
+    streaming.run_capacity_means(streaming.table_stream(spark, tables_dir, "shuttles"),
+                                 out, checkpoint)
+    return streaming.read_capacity_means(spark, out)
+
+
+def stream_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense 2 x 2 screening matrix kept current over every delivery."""
+    out, checkpoint = _stream_dirs(spark, tables_dir, "stream_confusion_counts")
+    streaming.run_confusion(streaming.table_stream(spark, tables_dir, "screenings"),
+                            out, checkpoint)
+    return streaming.read_confusion(spark, out)
+
+
+def stream_confusion_counts_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense 2 x 2 screening matrix counting each screening id once."""
+    out, checkpoint = _stream_dirs(spark, tables_dir, "stream_confusion_counts_deduplicated")
+    streaming.run_confusion(streaming.table_stream(spark, tables_dir, "screenings"),
+                            out, checkpoint, deduplicate=True)
+    return streaming.read_confusion(spark, out)
+
+
+def _static_side(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Cleaned shuttles ⋈ companies, written once for the stream to read."""
+    shuttles = prepare.preprocess_shuttles(read_table(spark, tables_dir, "shuttles"))
+    companies = prepare.preprocess_companies(read_table(spark, tables_dir, "companies"))
+    sinks.write_table(prepare.shuttles_with_companies(shuttles, companies), folder)
+    return spark.read.parquet(folder)
+
+
+def stream_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model input rows appended as reviews stream in."""
+    out, checkpoint = _stream_dirs(spark, tables_dir, "stream_model_input")
+    static = _static_side(spark, tables_dir, out + "_static")
+    rows = streaming.model_input_updates(
+        streaming.table_stream(spark, tables_dir, "reviews"), static)
+    streaming.run_to_end(streaming.start_append(rows, out, checkpoint))
+    return spark.read.parquet(out)
+
+
+def stream_price_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arriving reviews turned into model input rows and scored by the
+    all-rows price model."""
+    out, checkpoint = _stream_dirs(spark, tables_dir, "stream_price_scoring")
+    _, model = _all_rows_model(spark, tables_dir)
+    static = _static_side(spark, tables_dir, out + "_static")
+    rows = streaming.model_input_updates(
+        streaming.table_stream(spark, tables_dir, "reviews"), static)
+    streaming.run_to_end(streaming.start_append(streaming.scored_updates(rows, model),
+                                                out, checkpoint))
+    return spark.read.parquet(out)
+
+
+def stream_unparseable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shuttles rows with an unparseable price, quarantined as they stream
+    in; the other rows continue, cleaned, to ``preprocessed_shuttles``."""
+    out, checkpoint = _stream_dirs(spark, tables_dir, "stream_unparseable_prices")
+    quarantine, cleaned = out + "/quarantine", out + "/preprocessed_shuttles"
+    streaming.run_price_quarantine(streaming.table_stream(spark, tables_dir, "shuttles"),
+                                   quarantine, cleaned, checkpoint)
+    return streaming.read_batches(spark, quarantine)
