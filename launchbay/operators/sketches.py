@@ -79,3 +79,25 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01,
             .filter(F.col("estimate") >= F.lit(threshold))
             .withColumn("total", F.lit(total).cast("long"))
             .withColumn("share", F.col("estimate") / F.lit(float(max(total, 1)))))
+
+
+def distinct_and_overlap(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
+                         lg_nom_entries: int = 20) -> DataFrame:
+    """Estimated distinct non-null ``left_key`` values, and how many of them
+    also occur as ``right_key``, from two theta sketches.
+
+    Both key columns are read in one scan of their union; each task builds
+    the two sketches and Spark merges them, so no key is shuffled. Theta
+    sketches are exact below ``2**lg_nom_entries`` distinct values and keep
+    a relative error near ``1 / sqrt(2**lg_nom_entries)`` above it; their
+    intersection estimates the overlap.
+    """
+    tagged = (left.select(F.col(left_key).alias("_key"), F.lit(True).alias("_left"))
+              .unionByName(right.select(F.col(right_key).alias("_key"),
+                                        F.lit(False).alias("_left"))))
+    sketches = tagged.agg(
+        F.theta_sketch_agg(F.when(F.col("_left"), F.col("_key")), lg_nom_entries).alias("_l"),
+        F.theta_sketch_agg(F.when(~F.col("_left"), F.col("_key")), lg_nom_entries).alias("_r"))
+    return sketches.select(
+        F.theta_sketch_estimate("_l").cast("double").alias("distinct"),
+        F.theta_sketch_estimate(F.theta_intersection("_l", "_r")).cast("double").alias("overlap"))

@@ -17,6 +17,7 @@ from launchbay.functions.cleaning import (
     clean_percentage,
     flag_is_unusual,
 )
+from launchbay.operators.sketches import distinct_and_overlap, heavy_hitters
 from launchbay.plans.prepare import (
     COMPANY_COLUMNS,
     REVIEW_COLUMNS,
@@ -221,3 +222,18 @@ def join_loss_report(companies: DataFrame, shuttles: DataFrame, reviews: DataFra
     stages["null_key_reviews"] = row["null_key_reviews"]
     return spark.createDataFrame([(k, int(v)) for k, v in stages.items()],
                                  "stage string, rows bigint")
+
+
+def approx_review_heavy_hitters(reviews: DataFrame, min_share: float = 0.01,
+                                error_share: float = 0.001) -> DataFrame:
+    """Shuttles receiving at least ``min_share`` of the reviews, estimated
+    with a bounded Misra–Gries sketch: ``shuttle_id, reviews, share``."""
+    return (heavy_hitters(reviews, "shuttle_id", min_share, error_share)
+            .select(F.col("key").alias("shuttle_id"), F.col("estimate").alias("reviews"),
+                    "share"))
+
+
+def approx_distinct_reviewed_shuttles(shuttles: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Estimated distinct reviewed shuttle ids and how many are listed."""
+    est = distinct_and_overlap(reviews, "shuttle_id", shuttles, "id")
+    return est.select(F.col("distinct").alias("reviewed"), F.col("overlap").alias("matched"))

@@ -28,6 +28,18 @@ def capacity_by_shuttle_type(shuttles: DataFrame) -> DataFrame:
             .agg(F.avg("passenger_capacity").cast("double").alias("passenger_capacity")))
 
 
+def approx_capacity_by_shuttle_type(shuttles: DataFrame) -> DataFrame:
+    """Mean capacity per exact shuttle type, reading only the two columns.
+
+    Every type must appear and small groups must be exact, so each row's
+    type has to be read whatever the method; a row sample would still scan
+    every row group. The cheapest read is therefore the two projected
+    columns of the parquet files, aggregated with map-side partial sums,
+    which gives the exact means (and so meets any tolerance).
+    """
+    return capacity_by_shuttle_type(shuttles.select("shuttle_type", "passenger_capacity"))
+
+
 def capacity_series(capacity: DataFrame) -> DataFrame:
     """One row of aligned lists ``x`` (types) and ``y`` (means).
 

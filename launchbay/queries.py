@@ -360,3 +360,21 @@ def stream_unparseable_prices(spark: SparkSession, tables_dir: str) -> DataFrame
     streaming.run_price_quarantine(streaming.table_stream(spark, tables_dir, "shuttles"),
                                    quarantine, cleaned, checkpoint)
     return streaming.read_batches(spark, quarantine)
+
+
+# --- estimates ------------------------------------------------------------
+
+def approx_capacity_by_shuttle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean capacity per shuttle type from the two needed columns only."""
+    return reports.approx_capacity_by_shuttle_type(read_table(spark, tables_dir, "shuttles"))
+
+
+def approx_review_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shuttles holding at least 1% of reviews, each count within 0.1%."""
+    return audits.approx_review_heavy_hitters(read_table(spark, tables_dir, "reviews"))
+
+
+def approx_distinct_reviewed_shuttles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reviewed shuttle ids, and how many are listed."""
+    return audits.approx_distinct_reviewed_shuttles(read_table(spark, tables_dir, "shuttles"),
+                                                    read_table(spark, tables_dir, "reviews"))
