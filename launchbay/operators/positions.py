@@ -9,74 +9,65 @@ Plan:
 1. Collapse exact copies with a map-side combined ``groupBy`` over all
    columns, keeping a ``_copies`` count. A group of copies holding a third
    of the table becomes one row here.
-2. Hash each distinct row with the seed (``xxhash64``) and spread the
-   distinct rows over enough hash buckets that each fits one task. The
-   bucket totals (one number per bucket) give every bucket its offset.
+2. Hash each distinct row with the seed (``xxhash64``) into a fixed number
+   of buckets. The bucket totals (one number per bucket, from a single
+   aggregation) give every bucket its offset.
 3. A window partitioned by bucket and ordered by (hash, row contents) gives
    running copy counts, so each distinct row owns a range of positions.
 4. Rows expand back into their copies. Ranges longer than ``rows_per_chunk``
    are cut into chunks that are spread over tasks before expanding, so no
    task expands a huge copy group alone.
 
-The collapsed table is checkpointed to the shared checkpoint folder: it is
-read three times and the checkpoint also cuts lineage, so a lost executor
-does not recompute the joins that produced the input.
+The collapsed table is written as a parquet table in the shared folder:
+it is read several times, and the written table cuts the lineage, so a
+lost executor does not recompute the joins that produced the input.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from launchbay.session import ensure_checkpoint_dir
+from launchbay.session import materialize
 
-#: Distinct rows per hash bucket; one bucket is sorted by one task.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+#: Hash buckets of distinct rows. Each bucket is ranked by one window
+#: group; the bucket totals (one row per bucket) are the only data the
+#: driver sees, so this count bounds it. At two million distinct rows per
+#: bucket it covers inputs of about 1e11 distinct rows before buckets grow.
+DEFAULT_BUCKETS = 65_536
 
 #: Copies expanded by one task before a copy range is split into chunks.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 
-#: Bucket offsets are broadcast; this bounds that table.
-MAX_BUCKETS = 200_000
-
 
 def seeded_positions(df: DataFrame, seed: int = 3, position_col: str = "row_id",
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                     buckets: int = DEFAULT_BUCKETS,
                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                     checkpoint: bool = True) -> tuple[DataFrame, int]:
+                     stage: bool = True) -> tuple[DataFrame, int]:
     """Return ``(df with position_col first, n)``; positions are 0..n-1."""
     spark = df.sparkSession
     cols = df.columns
     content = [F.col(c) for c in cols]
 
     variants = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-                .withColumn("_hash", F.xxhash64(F.lit(int(seed)), *content)))
-    if checkpoint:
-        ensure_checkpoint_dir(spark)
-        variants = variants.checkpoint(eager=True)
-
-    stats = variants.agg(F.count(F.lit(1)).alias("d"), F.sum("_copies").alias("n")).first()
-    distinct_rows, n = int(stats["d"]), int(stats["n"] or 0)
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(distinct_rows / rows_per_bucket)))
-    variants = variants.withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(buckets)).cast("int"))
-
-    totals = sorted((r["_bucket"], int(r["rows"])) for r in
-                    variants.groupBy("_bucket").agg(F.sum("_copies").alias("rows")).collect())
-    offsets, running = [], 0
-    for bucket, rows in totals:
-        offsets.append((bucket, running))
-        running += rows
-    offset_table = spark.createDataFrame(offsets, T.StructType([
-        T.StructField("_bucket", T.IntegerType(), False),
-        T.StructField("_offset", T.LongType(), False)]))
+                .withColumn("_hash", F.xxhash64(F.lit(int(seed)), *content))
+                .withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(int(buckets))).cast("int")))
+    if stage:
+        variants = materialize(variants, "positions")
+
+    # Offsets come from the bucket totals (at most ``buckets`` rows), so the
+    # running sum over them is a small, bounded window; only n reaches the
+    # driver.
+    totals = variants.groupBy("_bucket").agg(F.sum("_copies").alias("_rows"))
+    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = totals.select("_bucket",
+                            (F.sum("_rows").over(running) - F.col("_rows")).alias("_offset"))
+    n = int(variants.agg(F.sum("_copies")).first()[0] or 0)
 
     order = Window.partitionBy("_bucket").orderBy("_hash", *cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = (variants.withColumn("_end", F.sum("_copies").over(order))
-              .join(F.broadcast(offset_table), "_bucket")
+              .join(F.broadcast(offsets), "_bucket")
               .withColumn("_start", F.col("_offset") + F.col("_end") - F.col("_copies")))
 
     light = (ranked.filter(F.col("_copies") <= rows_per_chunk)

@@ -60,18 +60,20 @@ def key_summary(df: DataFrame, key: str, capacity: int = 1000) -> DataFrame:
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01,
-                  error_share: float = 0.001) -> DataFrame:
+                  error_share: float = 0.001, total: int | None = None) -> DataFrame:
     """Keys holding at least ``min_share`` of the non-null rows.
 
     Every key with share ≥ ``min_share`` is reported, and every reported key
     has share ≥ ``min_share - error_share``; each estimate undercounts by at
     most ``error_share`` of the total. Returns ``key, estimate, total, share``.
+    ``total``, the number of non-null keys, is counted when not given.
     """
     if not 0 < error_share < min_share:
         raise ValueError("need 0 < error_share < min_share")
     capacity = int(math.ceil(1.0 / error_share))
-    # One pruned, JVM-side pass for the total; the sketch is the second.
-    total = df.filter(F.col(key).isNotNull()).count()
+    if total is None:
+        # One pruned, JVM-side pass for the total; the sketch is the second.
+        total = df.filter(F.col(key).isNotNull()).count()
     # Estimates only undercount, by less than error_share · total, so a
     # threshold of (min_share - error_share) · total keeps every true heavy key.
     threshold = (min_share - error_share) * total

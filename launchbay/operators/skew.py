@@ -36,6 +36,11 @@ def hot_key_salts(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER
     than ``rows_per_task`` of them. The result is bounded by the sketch
     (fewer than 1 / (min_share - error_share) keys) and collected as such.
     """
+    rows = df.count()
+    if rows <= rows_per_task:
+        # No key can exceed one task's share; skip the sketch. On a plain
+        # parquet scan this count reads only row-group metadata.
+        return {}
     hitters = (heavy_hitters(df, key, min_share=min_share, error_share=error_share)
                .filter(F.col("estimate") > F.lit(rows_per_task))
                .select("key", "estimate")

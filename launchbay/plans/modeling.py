@@ -22,7 +22,7 @@ from launchbay.operators.metrics import grouped_regression_metrics, regression_m
 from launchbay.operators.positions import seeded_positions
 from launchbay.operators.regression import LinearModel, fit_least_squares
 from launchbay.schemas import FEATURES, LABEL, SEED, TEST_SIZE
-from launchbay.session import ensure_checkpoint_dir
+from launchbay.session import materialize
 
 #: Candidate features checked before fitting: the model features and the
 #: flag left out of the model because it never varies.
@@ -70,9 +70,10 @@ def split_train_test(model_input: DataFrame, seed: int = SEED, test_size: float
                      persist: bool = True) -> Split:
     """``row_id, split, <features>, <label>`` for every model input row.
 
-    With ``persist`` the positioned rows are checkpointed to the shared
-    checkpoint folder, so writing the four split tables, fitting and
-    scoring all read them instead of recomputing the joins and the window.
+    With ``persist`` the positioned rows are written once to the shared
+    folder, partitioned by side, so writing the four split tables, fitting
+    and scoring read them (pruned to the side and columns they need)
+    instead of recomputing the joins and the window.
     """
     assembled = assemble_features(model_input, features, label)
     positioned, n = seeded_positions(assembled, seed=seed, position_col="row_id")
@@ -83,8 +84,7 @@ def split_train_test(model_input: DataFrame, seed: int = SEED, test_size: float
         .alias("split"),
         *features, label)
     if persist:
-        ensure_checkpoint_dir(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
+        rows = materialize(rows, "split", partition_by=["split"])
     return Split(rows, n, train_n, test_n)
 
 

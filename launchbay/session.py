@@ -75,3 +75,22 @@ def tables_key(tables_dir: str) -> str:
 def run_id() -> str:
     """A fresh identifier for folders a single run creates."""
     return uuid.uuid4().hex[:12]
+
+
+def materialize(df, label: str, partition_by: list[str] | None = None):
+    """Write ``df`` as a parquet table in the shared work folder and return
+    it read back.
+
+    This cuts the lineage where a result is read several times: later jobs
+    scan compact, column-pruned parquet instead of recomputing joins, and
+    a lost executor costs a re-read, not a recomputation. Tables live under
+    ``<shared>/launchbay/stage/<run>/<label>``; the shared folder's retention
+    policy expires them, like checkpoint files.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "stage", run_id(), label)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)

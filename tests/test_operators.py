@@ -63,15 +63,15 @@ def _positions(spark, df, **kw):
 def test_positions_are_a_permutation_independent_of_partitioning(spark):
     rows = [(i % 17, f"t{i % 5}", float(i % 3)) for i in range(600)] + [(None, None, None)] * 3
     df = spark.createDataFrame(rows, "a long, b string, c double")
-    one, n = _positions(spark, df.coalesce(1), seed=3, rows_per_bucket=7)
-    many, _ = _positions(spark, df.repartition(7), seed=3, rows_per_bucket=7)
+    one, n = _positions(spark, df.coalesce(1), seed=3, buckets=7)
+    many, _ = _positions(spark, df.repartition(7), seed=3, buckets=7)
     assert n == len(rows)
     got_one = sorted(one.collect())
     got_many = sorted(many.collect())
     assert [r["row_id"] for r in got_one] == list(range(n))
     assert got_one == got_many
     assert sorted(map(repr, (tuple(r)[1:] for r in got_one))) == sorted(map(repr, rows))
-    other, _ = _positions(spark, df, seed=4, rows_per_bucket=7)
+    other, _ = _positions(spark, df, seed=4, buckets=7)
     assert sorted(other.collect()) != got_one
 
 
