@@ -84,7 +84,9 @@ def split_train_test(model_input: DataFrame, seed: int = SEED, test_size: float
         .alias("split"),
         *features, label)
     if persist:
-        rows = materialize(rows, "split", partition_by=["split"])
+        # Reading a partitioned table puts the partition column last.
+        rows = (materialize(rows, "split", partition_by=["split"])
+                .select("row_id", "split", *features, label))
     return Split(rows, n, train_n, test_n)
 
 
