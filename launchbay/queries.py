@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchbay.functions.features import feature_columns
 from launchbay.operators.regression import fit_least_squares_iterative
 from launchbay.plans import audits, modeling, prepare, reports
 from launchbay.schemas import FEATURES, LABEL, SEED, TEST_SIZE
-from launchbay.session import run_id, tables_key, work_dir
+from launchbay.session import materialize, run_id, tables_key, work_dir
 from launchbay.sources import sinks
 from launchbay.sources.tables import read_table
 from launchbay.streaming import jobs as streaming
@@ -251,20 +252,31 @@ def score_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, scored, f"{out}/scored_model_input")
 
 
+def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shuttle type, the seven features and price of every model input row,
+    written once to the shared folder: the queries below read it two or
+    more times (fit, then score; or every solver iteration), and the joins
+    behind it should run only once."""
+    model_input = model_input_frame(spark, tables_dir)
+    rows = model_input.select("shuttle_type", *feature_columns(FEATURES),
+                              F.col(LABEL).cast("double").alias(LABEL))
+    return materialize(rows, "model_rows")
+
+
 def _all_rows_model(spark: SparkSession, tables_dir: str):
-    rows = modeling.assemble_features(model_input_frame(spark, tables_dir))
+    rows = _model_rows(spark, tables_dir)
     return rows, modeling.fit_price_model(rows)
 
 
 def fit_price_regression_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares weights fitted on every model input row."""
-    _, model = _all_rows_model(spark, tables_dir)
-    return model.coefficients(spark)
+    rows = modeling.assemble_features(model_input_frame(spark, tables_dir))
+    return modeling.fit_price_model(rows).coefficients(spark)
 
 
 def fit_price_regression_iterative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The all-rows weights reached by MLlib's L-BFGS, with its iterations."""
-    rows = modeling.assemble_features(model_input_frame(spark, tables_dir))
+    rows = _model_rows(spark, tables_dir)
     model = fit_least_squares_iterative(rows, FEATURES, LABEL)
     return (model.coefficients(spark)
             .withColumn("iterations", F.lit(model.iterations).cast("int")))
@@ -278,10 +290,8 @@ def residual_metrics_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def error_by_shuttle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The all-rows model's errors per exact shuttle type."""
-    model_input = model_input_frame(spark, tables_dir)
-    _, model = _all_rows_model(spark, tables_dir)
-    scored = model_input.select("shuttle_type", LABEL, model.prediction().alias("prediction"))
-    return modeling.error_by_group(scored, "shuttle_type")
+    rows, model = _all_rows_model(spark, tables_dir)
+    return modeling.error_by_group(modeling.score(rows, model), "shuttle_type")
 
 
 def feature_variance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
