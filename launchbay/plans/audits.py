@@ -237,3 +237,50 @@ def approx_distinct_reviewed_shuttles(shuttles: DataFrame, reviews: DataFrame) -
     """Estimated distinct reviewed shuttle ids and how many are listed."""
     est = distinct_and_overlap(reviews, "shuttle_id", shuttles, "id")
     return est.select(F.col("distinct").alias("reviewed"), F.col("overlap").alias("matched"))
+
+
+def company_coverage(companies: DataFrame, shuttles: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per company key, how its listings reach the model input table.
+
+    One row per non-null company id found in ``companies`` or in
+    ``shuttles.company_id``: the company rows and complete (cleaned, no
+    null) company rows, the shuttle rows listing it, those with a price
+    that cleans, those that are complete, those with at least one review,
+    and the model input rows the company ends up with. A company whose
+    listings drop to zero model rows shows at which step they were lost.
+
+    Reviews are first reduced to per-shuttle counts (partial aggregation
+    on every task, so a busy shuttle costs one row per task), and model
+    rows are sums of products of those counts: no join rows are produced.
+    """
+    clean_comp = preprocess_companies(companies).filter(F.col("id").isNotNull())
+    per_company = (clean_comp.groupBy(F.col("id").alias("company_id"))
+                   .agg(F.count(F.lit(1)).alias("company_rows"),
+                        F.count_if(no_nulls(COMPANY_COLUMNS)).alias("complete_company_rows")))
+
+    rev = review_counts(reviews)
+    rev_complete = review_counts(reviews, complete_only=True).withColumnRenamed(
+        "reviews", "complete_reviews")
+    listed = (preprocess_shuttles(shuttles).filter(F.col("company_id").isNotNull())
+              .select(F.col("id").alias("shuttle_id"), "company_id",
+                      F.col("price").isNotNull().alias("_priced"),
+                      (F.col("id").isNotNull() & no_nulls(SHUTTLE_COLUMNS)).alias("_complete")))
+    per_listing = (listed.join(rev, "shuttle_id", "left")
+                   .join(rev_complete, "shuttle_id", "left"))
+    per_shuttle_side = per_listing.groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("listed_shuttles"),
+        F.count_if("_priced").alias("priced_shuttles"),
+        F.count_if("_complete").alias("complete_shuttles"),
+        F.count_if(F.col("reviews").isNotNull()).alias("reviewed_shuttles"),
+        F.sum(F.when(F.col("_complete"), F.coalesce(F.col("complete_reviews"), F.lit(0)))
+              .otherwise(F.lit(0))).alias("_complete_pairs"))
+
+    zero = F.lit(0).cast("long")
+    return (per_company.join(per_shuttle_side, "company_id", "full")
+            .select("company_id",
+                    *[F.coalesce(F.col(c), zero).alias(c) for c in (
+                        "company_rows", "complete_company_rows", "listed_shuttles",
+                        "priced_shuttles", "complete_shuttles", "reviewed_shuttles")],
+                    (F.coalesce(F.col("_complete_pairs"), zero)
+                     * F.coalesce(F.col("complete_company_rows"), zero))
+                    .cast("long").alias("model_input_rows")))

@@ -143,3 +143,54 @@ def feature_variance_check(model_input: DataFrame,
     rows = [(c, distinct.get(c, 0), var[c], distinct.get(c, 0) <= 1) for c in candidates]
     return spark.createDataFrame(
         rows, "feature string, distinct_values bigint, variance double, constant boolean")
+
+
+
+def split_balance(split: Split, features: Sequence[str] = FEATURES,
+                  label: str = LABEL) -> DataFrame:
+    """Whether the two sides of the split look alike, per model column.
+
+    One row per feature and the label: rows, mean and population standard
+    deviation on each side, and the standardised mean difference
+    ``(train_mean − test_mean) / sqrt((train_sd² + test_sd²) / 2)``, the
+    usual balance measure (|d| above about 0.1 signals a lopsided split; it
+    is NaN when the column is constant on both sides). One global
+    aggregation with per-side conditional moments computes every value,
+    partially on every task.
+    """
+    columns = [*features, label]
+    is_train = F.col("split") == "train"
+    aggs = [F.count_if(is_train).alias("tr_n"), F.count_if(~is_train).alias("te_n")]
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        on_train, on_test = F.when(is_train, v), F.when(~is_train, v)
+        aggs += [F.avg(on_train).alias(f"tr_m{i}"), F.stddev_pop(on_train).alias(f"tr_s{i}"),
+                 F.avg(on_test).alias(f"te_m{i}"), F.stddev_pop(on_test).alias(f"te_s{i}")]
+    per_column = F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.col("tr_n").alias("train_rows"), F.col("te_n").alias("test_rows"),
+                 F.col(f"tr_m{i}").alias("train_mean"), F.col(f"te_m{i}").alias("test_mean"),
+                 F.col(f"tr_s{i}").alias("train_sd"), F.col(f"te_s{i}").alias("test_sd"))
+        for i, c in enumerate(columns)]))
+    pooled = F.sqrt((F.col("train_sd") ** 2 + F.col("test_sd") ** 2) / 2)
+    return (split.rows.agg(*aggs).select(per_column)
+            .withColumn("std_mean_diff", F.when(pooled > 0, (F.col("train_mean") - F.col(
+                "test_mean")) / pooled).otherwise(F.lit(float("nan")))))
+
+
+def price_outliers(scored: DataFrame, multiple: float, label: str = LABEL) -> DataFrame:
+    """Scored rows whose absolute residual exceeds ``multiple`` times the
+    mean absolute residual of all scored rows, with ``abs_error`` and
+    ``error_ratio`` (absolute residual over that mean).
+
+    The mean is one aggregation whose single value comes back to the
+    driver; the filter is then a plain scan with a literal threshold.
+    """
+    err = F.abs(F.col(label).cast("double") - F.col("prediction").cast("double"))
+    mae = scored.agg(F.avg(err)).first()[0]
+    if mae is None:
+        return (scored.withColumn("abs_error", err).withColumn("error_ratio", err)
+                .filter(F.lit(False)))
+    return (scored.withColumn("abs_error", err)
+            .filter(F.col("abs_error") > F.lit(float(multiple) * float(mae)))
+            .withColumn("error_ratio", F.col("abs_error") / F.lit(float(mae))))

@@ -75,24 +75,30 @@ def join_reviews(shuttles: DataFrame, reviews: DataFrame,
 
 
 def join_companies(shuttles: DataFrame, reviews: DataFrame, companies: DataFrame,
-                   salts: Mapping | None = None) -> DataFrame:
+                   salts: Mapping | None = None, keep_shuttle_id: bool = False) -> DataFrame:
     """Shuttle-review pairs joined to their company, before any null drop.
 
     Equivalent to ``join_reviews`` followed by a join on
     ``company_id = companies.id``; inner joins commute, so shuttles meet
     companies first and reviews, the large and skewed side, is joined once.
+    With ``keep_shuttle_id`` the join key comes first as ``shuttle_id``, so
+    rows can be traced back to their listing.
     """
     with_company = shuttles_with_companies(shuttles, companies)
     joined = salted_join(reviews, with_company, "shuttle_id", "id", salts)
-    return joined.select(*JOINED_COLUMNS)
+    keys = [F.col("shuttle_id")] if keep_shuttle_id else []
+    return joined.select(*keys, *JOINED_COLUMNS)
 
 
 def model_input_table(preprocessed_shuttles: DataFrame, preprocessed_companies: DataFrame,
-                      reviews: DataFrame, salts: Mapping | None = None) -> DataFrame:
+                      reviews: DataFrame, salts: Mapping | None = None,
+                      keep_shuttle_id: bool = False) -> DataFrame:
     """Complete rows of the cleaned three-way join: the price model's input.
 
     The null filter is written after the joins; Catalyst splits it per
     column and pushes each part below the joins to the side that owns it.
+    ``keep_shuttle_id`` adds the (never null) join key as the first column.
     """
-    joined = join_companies(preprocessed_shuttles, reviews, preprocessed_companies, salts)
-    return drop_null_rows(joined)
+    joined = join_companies(preprocessed_shuttles, reviews, preprocessed_companies, salts,
+                            keep_shuttle_id)
+    return joined.filter(no_nulls(JOINED_COLUMNS))

@@ -1,5 +1,5 @@
-"""Reports: mean capacity per shuttle type, its chart data, and screening
-confusion matrices.
+"""Reports: mean capacity per shuttle type, its chart data, screening
+confusion matrices and the delivery lag of screening results.
 
 The capacity report reads every shuttles row (before any join or null
 drop). Types compare exactly, so case and white-space variants are
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchbay.operators.confusion import (
@@ -106,3 +106,26 @@ def daily_confusion_counts(screenings: DataFrame,
 def screening_confusion_counts(screenings: DataFrame) -> DataFrame:
     """Counts per (actual, predicted) pair over every delivered row."""
     return confusion_counts(screenings, "y_actual", "y_predicted")
+
+
+def screening_delivery_lag(screenings: DataFrame) -> DataFrame:
+    """How late inspection results arrive, per UTC day of inspection.
+
+    One row per (``screened_day``, ``lag_days``): the delivered rows whose
+    ``received_at − screened_at`` lies in ``[lag_days, lag_days + 1)``
+    whole days, and their share of that day's deliveries. Every delivery
+    counts, copies included, since each one reached the table; rows missing
+    either time form the group with null lag. The largest lag with rows
+    bounds how long a stream must wait for a day to be complete, which is
+    what its watermark delay should cover.
+    """
+    micros_per_day = 86_400_000_000
+    lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("screened_at"))
+    per_lag = (screenings
+               .select(utc_day("screened_at").alias("screened_day"),
+                       F.floor(lag / F.lit(micros_per_day)).alias("lag_days"))
+               .groupBy("screened_day", "lag_days")
+               .agg(F.count(F.lit(1)).alias("screenings")))
+    day_total = F.sum("screenings").over(Window.partitionBy("screened_day"))
+    return per_lag.select("screened_day", "lag_days", "screenings",
+                          (F.col("screenings") / day_total).alias("share"))

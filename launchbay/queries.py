@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from launchbay.functions.features import feature_columns
 from launchbay.operators.regression import fit_least_squares_iterative
 from launchbay.plans import audits, modeling, prepare, reports
-from launchbay.schemas import FEATURES, LABEL, SEED, TEST_SIZE
+from launchbay.schemas import FEATURES, LABEL, OUTLIER_MULTIPLE, SEED, TEST_SIZE
 from launchbay.session import materialize, run_id, tables_key, work_dir
 from launchbay.sources import sinks
 from launchbay.sources.tables import read_table
@@ -101,6 +101,14 @@ def review_fanout_by_shuttle(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            read_table(spark, tables_dir, "reviews"))
 
 
+def company_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company id: company rows, listed, priced, complete and reviewed
+    shuttles, and the model input rows it ends up with."""
+    return audits.company_coverage(read_table(spark, tables_dir, "companies"),
+                                   read_table(spark, tables_dir, "shuttles"),
+                                   read_table(spark, tables_dir, "reviews"))
+
+
 def join_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at each stage of building the model input table."""
     return audits.join_loss_report(read_table(spark, tables_dir, "companies"),
@@ -123,11 +131,14 @@ def join_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_table(spark, tables_dir, "companies"))
 
 
-def model_input_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model input table as a lazy DataFrame over the raw tables."""
+def model_input_frame(spark: SparkSession, tables_dir: str,
+                      keep_shuttle_id: bool = False) -> DataFrame:
+    """The model input table as a lazy DataFrame over the raw tables
+    (with the shuttle id first when ``keep_shuttle_id``)."""
     shuttles = prepare.preprocess_shuttles(read_table(spark, tables_dir, "shuttles"))
     companies = prepare.preprocess_companies(read_table(spark, tables_dir, "companies"))
-    return prepare.model_input_table(shuttles, companies, read_table(spark, tables_dir, "reviews"))
+    return prepare.model_input_table(shuttles, companies, read_table(spark, tables_dir, "reviews"),
+                                     keep_shuttle_id=keep_shuttle_id)
 
 
 def model_input_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +189,12 @@ def confusion_matrix_with_undecided(spark: SparkSession, tables_dir: str) -> Dat
                                               labels=(0, 1, 2))
 
 
+def screening_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC inspection day and whole days of delivery delay: delivered
+    screening rows and their share of the day."""
+    return reports.screening_delivery_lag(read_table(spark, tables_dir, "screenings"))
+
+
 def daily_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC inspection day, the four cells of distinct screenings."""
     return reports.daily_confusion_counts(read_table(spark, tables_dir, "screenings"))
@@ -253,12 +270,13 @@ def score_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shuttle type, the seven features and price of every model input row,
-    written once to the shared folder: the queries below read it two or
-    more times (fit, then score; or every solver iteration), and the joins
-    behind it should run only once."""
-    model_input = model_input_frame(spark, tables_dir)
-    rows = model_input.select("shuttle_type", *feature_columns(FEATURES),
+    """Shuttle and company ids, shuttle type, the seven features and price of
+    every model input row, written once to the shared folder: the queries
+    below read it two or more times (fit, then score; or every solver
+    iteration), and the joins behind it should run only once."""
+    model_input = model_input_frame(spark, tables_dir, keep_shuttle_id=True)
+    rows = model_input.select("shuttle_id", "company_id", "shuttle_type",
+                              *feature_columns(FEATURES),
                               F.col(LABEL).cast("double").alias(LABEL))
     return materialize(rows, "model_rows")
 
@@ -294,6 +312,24 @@ def error_by_shuttle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.error_by_group(modeling.score(rows, model), "shuttle_type")
 
 
+def split_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model feature and the price: rows, mean and spread on the train
+    and test sides of the seeded split, and their standardised difference."""
+    split = modeling.split_train_test(model_input_frame(spark, tables_dir))
+    return modeling.split_balance(split)
+
+
+def price_outlier_report(spark: SparkSession, tables_dir: str,
+                         multiple: float = OUTLIER_MULTIPLE) -> DataFrame:
+    """Model input rows the all-rows price model misses by more than
+    ``multiple`` times its mean absolute error, with the shuttle and company
+    ids to review them by."""
+    rows, model = _all_rows_model(spark, tables_dir)
+    return (modeling.price_outliers(modeling.score(rows, model), multiple)
+            .select("shuttle_id", "company_id", "shuttle_type", LABEL, "prediction",
+                    "abs_error", "error_ratio"))
+
+
 def feature_variance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values and variance of each candidate feature; constants flagged."""
     return modeling.feature_variance_check(model_input_frame(spark, tables_dir))

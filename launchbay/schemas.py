@@ -74,3 +74,7 @@ LABEL = "price"
 #: Default split parameters of the model job.
 TEST_SIZE = 0.2
 SEED = 3
+
+#: A model input row is reported as a price outlier when its absolute
+#: residual exceeds this many times the mean absolute residual.
+OUTLIER_MULTIPLE = 3.0

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from launchbay.plans import prepare, reports
+from launchbay.plans import audits, prepare, reports
 from launchbay.schemas import COMPANIES, REVIEWS, SHUTTLES
 
 
@@ -77,3 +77,23 @@ def test_capacity_series_aligns_lists(spark):
     row = reports.capacity_series(reports.capacity_by_shuttle_type(shuttles)).first()
     assert row["x"] == [None, "A", "B", "C"]
     assert row["y"][0] is None and row["y"][2] == 7.0
+
+
+def test_company_coverage_counts_each_step(spark):
+    unpriced = spark.createDataFrame(
+        [(17, "loc", "A", "ion", "v", 2.0, 4, "strict", 3.0, "t", "f", "TBD", 2)], SHUTTLES)
+    shuttles = _shuttles(spark).unionByName(unpriced)
+    got = {r["company_id"]: tuple(r)[1:] for r in
+           audits.company_coverage(_companies(spark), shuttles, _reviews(spark)).collect()}
+    # company rows, complete company rows, listed, priced, complete and
+    # reviewed shuttles, model input rows
+    assert got == {
+        1: (1, 1, 5, 5, 2, 4, 3),
+        2: (2, 2, 2, 1, 1, 1, 2),
+        3: (1, 0, 1, 1, 1, 1, 0),
+        9: (0, 0, 1, 1, 1, 1, 0),
+    }
+    model_input = prepare.model_input_table(prepare.preprocess_shuttles(shuttles),
+                                            prepare.preprocess_companies(_companies(spark)),
+                                            _reviews(spark))
+    assert sum(v[-1] for v in got.values()) == model_input.count()

@@ -216,3 +216,43 @@ def test_quarantine_stream_matches_batch(spark, tables):
     shuttles = read_table(spark, tables, "shuttles")
     from launchbay.plans.audits import unparseable_shuttles
     assert_same_rows(streamed, unparseable_shuttles(shuttles).collect())
+
+
+def test_split_balance_matches_the_written_split(spark, tables):
+    report = {r["column_name"]: r for r in queries.split_balance_report(spark, tables).collect()}
+    rows = queries.split_train_test(spark, tables).collect()
+    for column in (*FEATURES, "price"):
+        sides = {side: np.array([float(r[column]) for r in rows if r["split"] == side])
+                 for side in ("train", "test")}
+        got = report[column]
+        assert got["train_rows"] == len(sides["train"])
+        assert got["test_rows"] == len(sides["test"])
+        for side in ("train", "test"):
+            assert got[f"{side}_mean"] == pytest.approx(sides[side].mean(), rel=1e-9)
+            assert got[f"{side}_sd"] == pytest.approx(sides[side].std(), rel=1e-9, abs=1e-12)
+        pooled = np.sqrt((sides["train"].std() ** 2 + sides["test"].std() ** 2) / 2)
+        if pooled > 0:
+            expected = (sides["train"].mean() - sides["test"].mean()) / pooled
+            assert got["std_mean_diff"] == pytest.approx(expected, rel=1e-6, abs=1e-9)
+        else:
+            assert np.isnan(got["std_mean_diff"])
+
+
+def test_price_outliers_match_a_direct_solve(spark, tables):
+    model_input = queries.model_input_frame(spark, tables, keep_shuttle_id=True).collect()
+    x, y = _design(model_input)
+    coef = _lstsq(x, y)
+    err = np.abs(y - np.column_stack([np.ones(len(x)), x]) @ coef)
+    threshold = 3.0 * err.mean()
+    # Rows within rounding distance of the threshold may fall either way.
+    clear = np.abs(err - threshold) > 1e-6 * threshold
+    expected = sorted((r["shuttle_id"], r["company_id"], r["price"])
+                      for r, e, c in zip(model_input, err, clear) if c and e > threshold)
+    report = queries.price_outlier_report(spark, tables).collect()
+    near = {(r["shuttle_id"], r["company_id"], r["price"])
+            for r, c in zip(model_input, clear) if not c}
+    got = sorted((r["shuttle_id"], r["company_id"], r["price"]) for r in report
+                 if (r["shuttle_id"], r["company_id"], r["price"]) not in near)
+    assert got == expected
+    assert all(r["error_ratio"] > 3.0 for r in report)
+    assert all(r["abs_error"] == pytest.approx(abs(r["price"] - r["prediction"])) for r in report)
