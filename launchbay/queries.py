@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from launchbay.functions.features import feature_columns
 from launchbay.operators.regression import fit_least_squares_iterative
+from launchbay.operators.skew import hot_key_salts
 from launchbay.plans import audits, modeling, prepare, reports
 from launchbay.schemas import FEATURES, LABEL, OUTLIER_MULTIPLE, SEED, TEST_SIZE
 from launchbay.session import materialize, run_id, tables_key, work_dir
@@ -375,12 +376,18 @@ def _static_side(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame
     return spark.read.parquet(folder)
 
 
+def _review_salts(spark: SparkSession, tables_dir: str) -> dict:
+    """Hot reviewed shuttles of the stored reviews, for salting a stream."""
+    return hot_key_salts(read_table(spark, tables_dir, "reviews"), "shuttle_id")
+
+
 def stream_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model input rows appended as reviews stream in."""
     out, checkpoint = _stream_dirs(spark, tables_dir, "stream_model_input")
     static = _static_side(spark, tables_dir, out + "_static")
     rows = streaming.model_input_updates(
-        streaming.table_stream(spark, tables_dir, "reviews"), static)
+        streaming.table_stream(spark, tables_dir, "reviews"), static,
+        _review_salts(spark, tables_dir))
     streaming.run_to_end(streaming.start_append(rows, out, checkpoint))
     return spark.read.parquet(out)
 
@@ -392,7 +399,8 @@ def stream_price_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, model = _all_rows_model(spark, tables_dir)
     static = _static_side(spark, tables_dir, out + "_static")
     rows = streaming.model_input_updates(
-        streaming.table_stream(spark, tables_dir, "reviews"), static)
+        streaming.table_stream(spark, tables_dir, "reviews"), static,
+        _review_salts(spark, tables_dir))
     streaming.run_to_end(streaming.start_append(streaming.scored_updates(rows, model),
                                                 out, checkpoint))
     return spark.read.parquet(out)

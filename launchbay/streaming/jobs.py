@@ -10,7 +10,7 @@ rows, ingested rows) use the exactly-once parquet file sink.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from launchbay.functions.cleaning import clean_money
 from launchbay.operators.confusion import DEFAULT_LABELS, cell_counts, dense_rows, long_cells
 from launchbay.operators.regression import LinearModel
+from launchbay.operators.skew import salted_join
 from launchbay.plans.prepare import JOINED_COLUMNS, drop_null_rows, preprocess_shuttles
 from launchbay.plans.reports import utc_day
 from launchbay.schemas import RAW
@@ -138,14 +139,18 @@ def run_daily_confusion(screenings: DataFrame, out: str, checkpoint: str,
 
 # --- model input and scoring -------------------------------------------------
 
-def model_input_updates(reviews: DataFrame, shuttles_with_companies: DataFrame) -> DataFrame:
+def model_input_updates(reviews: DataFrame, shuttles_with_companies: DataFrame,
+                        salts: Mapping | None = None) -> DataFrame:
     """Model input rows for arriving reviews.
 
     ``shuttles_with_companies`` is the cleaned shuttles ⋈ companies table,
-    written once as a table so each micro-batch only reads it.
+    written once as a table so each micro-batch only reads it. Adaptive
+    execution does not re-plan streaming micro-batches, so a busy shuttle
+    would send its share of every batch to one task; ``salts`` (hot key →
+    salt count, for example measured on the reviews already stored) spreads
+    those keys as the batch join of ``plans.prepare`` does.
     """
-    joined = reviews.join(shuttles_with_companies,
-                          reviews["shuttle_id"] == shuttles_with_companies["id"])
+    joined = salted_join(reviews, shuttles_with_companies, "shuttle_id", "id", salts or {})
     return drop_null_rows(joined.select(*JOINED_COLUMNS))
 
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from launchbay import queries
+from launchbay.plans.audits import unparseable_shuttles
 from launchbay.plans.modeling import split_sizes
 from launchbay.schemas import FEATURES
+from launchbay.session import run_id, work_dir
 from launchbay.sources.tables import read_table
+from launchbay.streaming import jobs as streaming
 
 FOLDERS = ["sf001", "odd"]
 
@@ -199,6 +202,20 @@ def test_streams_end_where_batch_ends(spark, tables, stream, batch):
                      getattr(queries, batch)(spark, tables).collect())
 
 
+def test_salted_model_input_stream_matches_batch(spark, tables):
+    base = work_dir(spark, "tests", run_id())
+    static = queries._static_side(spark, tables, base + "/static")
+    busiest = (read_table(spark, tables, "reviews").filter(F.col("shuttle_id").isNotNull())
+               .groupBy("shuttle_id").count().orderBy(F.desc("count"), "shuttle_id")
+               .limit(3).collect())
+    salts = {r["shuttle_id"]: 4 for r in busiest}
+    rows = streaming.model_input_updates(streaming.table_stream(spark, tables, "reviews"),
+                                         static, salts)
+    streaming.run_to_end(streaming.start_append(rows, base + "/out", base + "/checkpoint"))
+    assert_same_rows(spark.read.parquet(base + "/out").collect(),
+                     queries.model_input_frame(spark, tables).collect())
+
+
 def test_price_stream_matches_batch_scoring(spark, tables):
     streamed = queries.stream_price_scoring(spark, tables).collect()
     rows = queries.model_input_frame(spark, tables)
@@ -214,7 +231,6 @@ def test_price_stream_matches_batch_scoring(spark, tables):
 def test_quarantine_stream_matches_batch(spark, tables):
     streamed = queries.stream_unparseable_prices(spark, tables).collect()
     shuttles = read_table(spark, tables, "shuttles")
-    from launchbay.plans.audits import unparseable_shuttles
     assert_same_rows(streamed, unparseable_shuttles(shuttles).collect())
 
 
