@@ -284,3 +284,48 @@ def company_coverage(companies: DataFrame, shuttles: DataFrame, reviews: DataFra
                     (F.coalesce(F.col("_complete_pairs"), zero)
                      * F.coalesce(F.col("complete_company_rows"), zero))
                     .cast("long").alias("model_input_rows")))
+
+
+def null_drop_report(companies: DataFrame, shuttles: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per column of the cleaned three-way join, the joined rows with a null
+    there: what each column costs the model input table when incomplete
+    rows are dropped.
+
+    A shuttles row with id ``s`` and company ``k`` appears in
+    ``reviews(s) · companies(k)`` joined rows, so a shuttle column's nulls
+    are the sum of that product over its null rows; a review column's are
+    ``Σ null_reviews(s) · companies(k)`` and a company column's
+    ``Σ reviews(s) · null_companies(k)``, both over shuttles rows. Reviews
+    and companies are reduced to one row per key first (partial aggregation
+    on every task), so no joined row is produced and a busy key costs one
+    row per task.
+    """
+    def per_key(df: DataFrame, key: str, columns: list[str], prefix: str) -> DataFrame:
+        return (df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"_{prefix}_key"))
+                .agg(F.count(F.lit(1)).alias(f"_{prefix}_rows"),
+                     *[F.count_if(F.col(c).isNull()).alias(f"_{prefix}_{c}") for c in columns]))
+
+    rev = per_key(reviews, "shuttle_id", REVIEW_COLUMNS, "r")
+    comp = per_key(preprocess_companies(companies), "id", COMPANY_COLUMNS, "c")
+    shut = (preprocess_shuttles(shuttles)
+            .filter(F.col("id").isNotNull() & F.col("company_id").isNotNull())
+            .join(rev, F.col("id") == F.col("_r_key"))
+            .join(comp, F.col("company_id") == F.col("_c_key")))
+    pairs = F.col("_r_rows") * F.col("_c_rows")
+    sums = [F.sum(pairs).alias("_joined")]
+    sums += [F.sum(F.when(F.col(c).isNull(), pairs).otherwise(F.lit(0))).alias(f"s_{c}")
+             for c in SHUTTLE_COLUMNS]
+    sums += [F.sum(F.col(f"_r_{c}") * F.col("_c_rows")).alias(f"r_{c}") for c in REVIEW_COLUMNS]
+    sums += [F.sum(F.col("_r_rows") * F.col(f"_c_{c}")).alias(f"c_{c}") for c in COMPANY_COLUMNS]
+    labels = ([("shuttles", c, f"s_{c}") for c in SHUTTLE_COLUMNS]
+              + [("reviews", c, f"r_{c}") for c in REVIEW_COLUMNS]
+              + [("companies", c, f"c_{c}") for c in COMPANY_COLUMNS])
+    zero = F.lit(0).cast("long")
+    per_column = F.inline(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                 F.coalesce(F.col("_joined"), zero).cast("long").alias("joined_rows"),
+                 F.coalesce(F.col(a), zero).cast("long").alias("null_rows"))
+        for t, c, a in labels]))
+    return (shut.agg(*sums).select(per_column)
+            .withColumn("share", F.when(F.col("joined_rows") > 0,
+                                        F.col("null_rows") / F.col("joined_rows"))))

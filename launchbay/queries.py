@@ -110,6 +110,13 @@ def company_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "reviews"))
 
 
+def null_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the cleaned join, joined rows with a null there."""
+    return audits.null_drop_report(read_table(spark, tables_dir, "companies"),
+                                   read_table(spark, tables_dir, "shuttles"),
+                                   read_table(spark, tables_dir, "reviews"))
+
+
 def join_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at each stage of building the model input table."""
     return audits.join_loss_report(read_table(spark, tables_dir, "companies"),
