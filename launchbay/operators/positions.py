@@ -9,9 +9,11 @@ Plan:
 1. Collapse exact copies with a map-side combined ``groupBy`` over all
    columns, keeping a ``_copies`` count. A group of copies holding a third
    of the table becomes one row here.
-2. Hash each distinct row with the seed (``xxhash64``) into a fixed number
-   of buckets. The bucket totals (one number per bucket, from a single
-   aggregation) give every bucket its offset.
+2. Hash each distinct row with the seed (``xxhash64``) into buckets: at
+   least ``buckets`` of them, more when there are over
+   ``rows_per_bucket`` distinct rows per bucket, so one window task never
+   ranks more than about that many rows. The bucket totals (one number
+   per bucket, from a single aggregation) give every bucket its offset.
 3. A window partitioned by bucket and ordered by (hash, row contents) gives
    running copy counts, so each distinct row owns a range of positions.
 4. Rows expand back into their copies. Ranges longer than ``rows_per_chunk``
@@ -30,30 +32,49 @@ from pyspark.sql import functions as F
 
 from launchbay.session import materialize
 
-#: Hash buckets of distinct rows. Each bucket is ranked by one window
-#: group; the bucket totals (one row per bucket) are the only data the
-#: driver sees, so this count bounds it. At two million distinct rows per
-#: bucket it covers inputs of about 1e11 distinct rows before buckets grow.
+#: Fewest hash buckets of distinct rows. Each bucket is ranked by one
+#: window group, and the bucket totals (one row per bucket) form a small
+#: table that is broadcast back.
 DEFAULT_BUCKETS = 65_536
 
+#: Distinct rows per bucket above which the bucket count grows, so the
+#: rows one window task sorts stay bounded (65,536 buckets of this size
+#: cover about 1.3e11 distinct rows).
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
+
 #: Copies expanded by one task before a copy range is split into chunks.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 
 
+def bucket_count(distinct_rows: int, buckets: int = DEFAULT_BUCKETS,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+    """Buckets for ``distinct_rows``: ``buckets``, or more when each would
+    hold over ``rows_per_bucket`` rows."""
+    return max(int(buckets), -(-int(distinct_rows) // int(rows_per_bucket)))
+
+
 def seeded_positions(df: DataFrame, seed: int = 3, position_col: str = "row_id",
                      buckets: int = DEFAULT_BUCKETS,
                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                     stage: bool = True) -> tuple[DataFrame, int]:
-    """Return ``(df with position_col first, n)``; positions are 0..n-1."""
+                     stage: bool = True,
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
+    """Return ``(df with position_col first, n)``; positions are 0..n-1.
+
+    The positions depend on the seed and the rows only (through the number
+    of distinct rows, which sets the bucket count), never on partitioning.
+    """
     spark = df.sparkSession
     cols = df.columns
     content = [F.col(c) for c in cols]
 
     variants = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-                .withColumn("_hash", F.xxhash64(F.lit(int(seed)), *content))
-                .withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(int(buckets))).cast("int")))
+                .withColumn("_hash", F.xxhash64(F.lit(int(seed)), *content)))
     if stage:
         variants = materialize(variants, "positions")
+    # On the written table this count reads only file metadata.
+    n_buckets = bucket_count(variants.count(), buckets, rows_per_bucket)
+    variants = variants.withColumn(
+        "_bucket", F.pmod(F.col("_hash"), F.lit(n_buckets)).cast("int"))
 
     # Offsets come from the bucket totals (at most ``buckets`` rows), so the
     # running sum over them is a small, bounded window; only n reaches the

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from launchbay.operators.confusion import confusion_counts, dense_confusion_matrix
 from launchbay.operators.metrics import regression_metrics
-from launchbay.operators.positions import seeded_positions
+from launchbay.operators.positions import bucket_count, seeded_positions
 from launchbay.operators.regression import (
     RankDeficientError,
     fit_least_squares,
@@ -75,6 +75,25 @@ def test_positions_are_a_permutation_independent_of_partitioning(spark):
     assert sorted(other.collect()) != got_one
 
 
+def test_bucket_count_grows_with_distinct_rows():
+    assert bucket_count(10, buckets=7, rows_per_bucket=5) == 7
+    assert bucket_count(36, buckets=7, rows_per_bucket=5) == 8
+    assert bucket_count(0, buckets=7, rows_per_bucket=5) == 7
+
+
+def test_positions_with_many_small_buckets(spark):
+    rows = [(i % 97, f"t{i % 11}") for i in range(900)] + [(None, "t1")] * 4
+    df = spark.createDataFrame(rows, "a long, b string")
+    # 97 * 11 distinct rows at most 3 per bucket: far more than 2 buckets.
+    one, n = _positions(spark, df.coalesce(1), seed=3, buckets=2, rows_per_bucket=3)
+    many, _ = _positions(spark, df.repartition(6), seed=3, buckets=2, rows_per_bucket=3)
+    got_one, got_many = sorted(one.collect()), sorted(many.collect())
+    assert n == len(rows)
+    assert [r["row_id"] for r in got_one] == list(range(n))
+    assert got_one == got_many
+    assert sorted(map(repr, (tuple(r)[1:] for r in got_one))) == sorted(map(repr, rows))
+
+
 def test_positions_split_huge_copy_groups(spark):
     rows = [(1, "same")] * 2500 + [(i, "x") for i in range(40)]
     df = spark.createDataFrame(rows, "a long, b string")
