@@ -23,32 +23,48 @@ from launchbay.operators.sketches import heavy_hitters
 #: Rows one join task should receive for a single key before it is split.
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
+#: Smallest key share the sketch resolves. Keys above ``rows_per_task`` but
+#: below this share of a huge table are left to adaptive skew-join
+#: splitting; the sketch keeps at most 5 / share counters per task.
+MIN_SKETCH_SHARE = 1e-4
+
 #: Largest number of hot keys carried in the broadcast salt table. The
-#: sketch reports at most 1 / (min_share - error_share) keys anyway.
-MAX_HOT_KEYS = 10_000
+#: sketch reports fewer than 1.25 / share keys, so this is never reached
+#: with the default shares.
+MAX_HOT_KEYS = 20_000
 
 
 def hot_key_salts(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                  min_share: float = 0.001, error_share: float = 0.0002) -> dict:
+                  min_share: float | None = None, error_share: float | None = None) -> dict:
     """Map each hot key of ``df`` to the number of salts its rows need.
 
-    A key is hot when it holds at least ``min_share`` of the rows and more
-    than ``rows_per_task`` of them. The result is bounded by the sketch
-    (fewer than 1 / (min_share - error_share) keys) and collected as such.
+    A key is hot when it may hold more than ``rows_per_task`` rows. The
+    sketch looks for keys holding ``rows_per_task / rows`` of the table
+    (but no finer than ``MIN_SKETCH_SHARE``), so on tables up to
+    ``rows_per_task / MIN_SKETCH_SHARE`` rows every such key is found. Its
+    estimates undercount by at most ``error_share · rows``, so keys are
+    judged, and salts counted, on that upper bound. The result is bounded
+    by the sketch (fewer than 1 / (min_share - error_share) keys).
     """
     rows = df.count()
     if rows <= rows_per_task:
         # No key can exceed one task's share; skip the sketch. On a plain
         # parquet scan this count reads only row-group metadata.
         return {}
+    if min_share is None:
+        min_share = min(0.5, max(rows_per_task / rows, MIN_SKETCH_SHARE))
+    if error_share is None:
+        error_share = min_share / 5
+    slack = error_share * rows
+    upper = F.col("estimate") + F.lit(slack)
     hitters = (heavy_hitters(df, key, min_share=min_share, error_share=error_share)
-               .filter(F.col("estimate") > F.lit(rows_per_task))
-               .select("key", "estimate")
+               .filter(upper > F.lit(rows_per_task))
+               .select("key", upper.alias("upper"))
                .limit(MAX_HOT_KEYS + 1)
                .collect())
     if len(hitters) > MAX_HOT_KEYS:
         raise RuntimeError("too many hot keys for a broadcast salt table")
-    return {r["key"]: int(math.ceil(r["estimate"] / rows_per_task)) for r in hitters}
+    return {r["key"]: int(math.ceil(r["upper"] / rows_per_task)) for r in hitters}
 
 
 def _salt_table(spark: SparkSession, key_type: T.DataType, salts: Mapping) -> DataFrame:

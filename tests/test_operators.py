@@ -18,7 +18,7 @@ from launchbay.operators.regression import (
     fit_least_squares_iterative,
 )
 from launchbay.operators.sketches import heavy_hitters
-from launchbay.operators.skew import salted_join
+from launchbay.operators.skew import hot_key_salts, salted_join
 from launchbay.plans.modeling import split_sizes
 
 
@@ -45,6 +45,17 @@ def test_salted_join_measures_hot_keys(spark):
     assert salted.count() == big.count()
 
 
+def test_hot_keys_cover_every_key_over_the_task_budget(spark):
+    # 10,000 rows: key 1 holds 3,000, key 2 1,100 (just over the budget of
+    # 1,000), key 3 500; the rest are single rows.
+    rows = [(1,)] * 3000 + [(2,)] * 1100 + [(3,)] * 500 + [(k,) for k in range(10, 5410)]
+    df = spark.createDataFrame(rows, "k long").repartition(4)
+    salts = hot_key_salts(df, "k", rows_per_task=1000)
+    assert set(salts) == {1, 2}
+    assert salts[1] >= 3 and salts[2] >= 2
+    assert hot_key_salts(df, "k", rows_per_task=20_000) == {}
+
+
 def test_heavy_hitters_bounds(spark):
     rows = [(1,)] * 1000 + [(2,)] * 120 + [(3,)] * 40 + [(k,) for k in range(10, 8850)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "k long").repartition(5)
