@@ -172,56 +172,53 @@ def join_loss_report(companies: DataFrame, shuttles: DataFrame, reviews: DataFra
     """Row counts at each stage of building the model input table.
 
     Join sizes are sums of products of per-key counts, so the multiplied
-    rows are counted without being produced.
+    rows are counted without being produced. Reviews are aggregated once
+    per ``shuttle_id`` (the null key included, which gives the null-key
+    count); every stage is an aggregate of that table or of the raw
+    tables, and the result is one lazy plan of one-row aggregates.
     """
-    spark = companies.sparkSession
-    comp_counts = (companies.filter(F.col("id").isNotNull())
-                   .groupBy(F.col("id").alias("company_id"))
-                   .agg(F.count(F.lit(1)).alias("companies")))
-    clean_comp = preprocess_companies(companies)
-    comp_complete = (clean_comp.filter(F.col("id").isNotNull() & no_nulls(COMPANY_COLUMNS))
-                     .groupBy(F.col("id").alias("company_id"))
-                     .agg(F.count(F.lit(1)).alias("companies_complete")))
-    rev = review_counts(reviews)
-    rev_complete = review_counts(reviews, complete_only=True).withColumnRenamed(
-        "reviews", "reviews_complete")
+    per_review_key = reviews.groupBy("shuttle_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(no_nulls(REVIEW_COLUMNS)).alias("reviews_complete"))
+    keyed = per_review_key.filter(F.col("shuttle_id").isNotNull())
 
+    comp_counts = (preprocess_companies(companies).filter(F.col("id").isNotNull())
+                   .groupBy(F.col("id").alias("company_id"))
+                   .agg(F.count(F.lit(1)).alias("companies"),
+                        F.count_if(no_nulls(COMPANY_COLUMNS)).alias("companies_complete")))
     shut = preprocess_shuttles(shuttles).select(
         F.col("id").alias("shuttle_id"), "company_id",
         no_nulls(SHUTTLE_COLUMNS).alias("_complete"))
     per_shuttle = (shut.filter(F.col("shuttle_id").isNotNull())
-                   .join(rev, "shuttle_id")
-                   .join(rev_complete, "shuttle_id", "left")
-                   .join(comp_counts, "company_id", "left")
-                   .join(comp_complete, "company_id", "left"))
+                   .join(keyed, "shuttle_id")
+                   .join(comp_counts, "company_id", "left"))
+    zero = F.lit(0).cast("long")
     joined = per_shuttle.agg(
         F.sum("reviews").alias("shuttles_reviews"),
-        F.sum(F.col("reviews") * F.coalesce(F.col("companies"), F.lit(0))).alias("with_companies"),
+        F.sum(F.col("reviews") * F.coalesce(F.col("companies"), zero)).alias("with_companies"),
         F.sum(F.when(F.col("_complete"),
-                     F.coalesce(F.col("reviews_complete"), F.lit(0))
-                     * F.coalesce(F.col("companies_complete"), F.lit(0)))).alias("complete"))
+                     F.col("reviews_complete") * F.coalesce(F.col("companies_complete"), zero))
+              ).alias("complete"))
 
     listed_ids = shuttles.filter(F.col("id").isNotNull()).select(
         F.col("id").alias("shuttle_id")).distinct()
-    orphans = rev.join(listed_ids, "shuttle_id", "left_anti").agg(
+    orphans = keyed.join(listed_ids, "shuttle_id", "left_anti").agg(
         F.sum("reviews").alias("orphan_reviews"))
-    raw = reviews.agg(F.count(F.lit(1)).alias("reviews"),
-                      F.count_if(F.col("shuttle_id").isNull()).alias("null_key_reviews"))
-
-    stages = {
-        "companies": companies.count(),
-        "shuttles": shuttles.count(),
-    }
-    row = raw.first()
-    stages["reviews"] = row["reviews"]
-    j = joined.first()
-    stages["shuttles_reviews"] = j["shuttles_reviews"] or 0
-    stages["with_companies"] = j["with_companies"] or 0
-    stages["complete"] = j["complete"] or 0
-    stages["orphan_reviews"] = orphans.first()["orphan_reviews"] or 0
-    stages["null_key_reviews"] = row["null_key_reviews"]
-    return spark.createDataFrame([(k, int(v)) for k, v in stages.items()],
-                                 "stage string, rows bigint")
+    raw_reviews = per_review_key.agg(
+        F.sum("reviews").alias("reviews"),
+        F.sum(F.when(F.col("shuttle_id").isNull(), F.col("reviews"))).alias("null_key_reviews"))
+
+    def stages(df: DataFrame, names: list[str]) -> DataFrame:
+        return df.select(F.inline(F.array(*[
+            F.struct(F.lit(n).alias("stage"),
+                     F.coalesce(F.col(n), zero).cast("long").alias("rows")) for n in names])))
+
+    return (stages(companies.agg(F.count(F.lit(1)).alias("companies")), ["companies"])
+            .unionByName(stages(shuttles.agg(F.count(F.lit(1)).alias("shuttles")), ["shuttles"]))
+            .unionByName(stages(raw_reviews.select("reviews"), ["reviews"]))
+            .unionByName(stages(joined, ["shuttles_reviews", "with_companies", "complete"]))
+            .unionByName(stages(orphans, ["orphan_reviews"]))
+            .unionByName(stages(raw_reviews.select("null_key_reviews"), ["null_key_reviews"])))
 
 
 def approx_review_heavy_hitters(reviews: DataFrame, min_share: float = 0.01,
