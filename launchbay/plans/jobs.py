@@ -31,6 +31,7 @@ from launchbay.schemas import (
     SHUTTLES,
     TEST_SIZE,
 )
+from launchbay.session import materialize
 from launchbay.sources import sinks
 from launchbay.sources.csv import read_csv_export
 from launchbay.sources.workbooks import read_workbooks
@@ -64,9 +65,15 @@ def prepare_job(spark: SparkSession, inputs: RawInputs, out_dir: str) -> DataFra
 
     The cleaned tables are written first and the join reads them back, so
     the join starts from compact parquet instead of re-parsing workbooks.
+    The reviews export is parsed once into a staged parquet table: the join
+    reads it three times (its row count and hot-key sketch for salting,
+    then the join itself), and parquet serves the first from metadata and
+    the others from only the columns they use.
     """
     companies = read_csv_export(spark, inputs.companies_csv, COMPANIES, multi_line=True)
-    reviews = read_csv_export(spark, inputs.reviews_csv, REVIEWS, strict=True, multi_line=False)
+    reviews = materialize(
+        read_csv_export(spark, inputs.reviews_csv, REVIEWS, strict=True, multi_line=False),
+        "reviews")
     shuttles = read_workbooks(spark, inputs.shuttle_workbooks, SHUTTLES)
 
     sinks.write_table(prepare.preprocess_companies(companies),
