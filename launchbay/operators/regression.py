@@ -10,7 +10,8 @@ weights and ``intercept = mean(y) − Σ wᵢ·mean(xᵢ)``: exactly the minimis
 of the summed squared residuals.
 
 A constant or collinear feature makes that system singular; the fit then
-raises ``RankDeficientError`` instead of returning arbitrary weights.
+raises ``RankDeficientError`` instead of returning arbitrary weights. NaN
+or infinite values raise ``NonFiniteValueError``, as vector assembly would.
 
 ``fit_least_squares_iterative`` reaches the same weights with MLlib's
 L-BFGS solver, for when an iterative fit is wanted.
@@ -36,6 +37,10 @@ class RankDeficientError(ValueError):
     """The training features (with intercept) do not have full rank."""
 
 
+class NonFiniteValueError(ValueError):
+    """A feature or the label holds NaN or an infinity on some training row."""
+
+
 @dataclass
 class LinearModel:
     intercept: float
@@ -81,6 +86,12 @@ def solve(stats: dict, features: Sequence[str]) -> tuple[float, dict[str, float]
         for j in range(i, k):
             cov[i, j] = cov[j, i] = stats[f"c{i}_{j}"]
     cxy = np.array([stats[f"cy{i}"] for i in range(k)])
+    means = np.array([stats[f"m{i}"] for i in range(k)])
+    moments_of = {f: (means[i], cov[i, i], cxy[i]) for i, f in enumerate(features)}
+    bad = [f for f, v in moments_of.items() if not np.all(np.isfinite(v))]
+    if bad or not np.isfinite(stats["my"]):
+        raise NonFiniteValueError(
+            f"NaN or infinite values in {bad or ['the label']}; clean them before fitting")
     var = np.diag(cov).copy()
     constant = [features[i] for i in range(k) if not var[i] > 0]
     if constant:
@@ -93,7 +104,6 @@ def solve(stats: dict, features: Sequence[str]) -> tuple[float, dict[str, float]
                                  f"(smallest/largest eigenvalue {eig[0] / eig[-1]:.3g})")
     # Solve in correlation scale for conditioning, then undo the scaling.
     w = np.linalg.solve(corr, cxy / scale) / scale
-    means = np.array([stats[f"m{i}"] for i in range(k)])
     intercept = float(stats["my"] - w @ means)
     return intercept, {f: float(w[i]) for i, f in enumerate(features)}
 

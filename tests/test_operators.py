@@ -13,6 +13,7 @@ from launchbay.operators.confusion import confusion_counts, dense_confusion_matr
 from launchbay.operators.metrics import regression_metrics
 from launchbay.operators.positions import bucket_count, seeded_positions
 from launchbay.operators.regression import (
+    NonFiniteValueError,
     RankDeficientError,
     fit_least_squares,
     fit_least_squares_iterative,
@@ -166,6 +167,14 @@ def test_least_squares_rejects_singular_features(spark, extra):
         fit_least_squares(df, ["a", "b", "z"], "y")
 
 
+def test_least_squares_rejects_nan_and_infinity(spark):
+    for bad in (float("nan"), float("inf")):
+        rows = [(float(a), float(a % 3), 1.0 + a) for a in range(10)] + [(bad, 1.0, 2.0)]
+        df = spark.createDataFrame(rows, "a double, b double, y double")
+        with pytest.raises(NonFiniteValueError):
+            fit_least_squares(df, ["a", "b"], "y")
+
+
 def test_iterative_fit_reaches_exact_weights(spark):
     df = spark.createDataFrame(_regression_rows(), "a double, b double, y double")
     model = fit_least_squares_iterative(df, ["a", "b"], "y")
