@@ -10,8 +10,9 @@ weights and ``intercept = mean(y) − Σ wᵢ·mean(xᵢ)``: exactly the minimis
 of the summed squared residuals.
 
 A constant or collinear feature makes that system singular; the fit then
-raises ``RankDeficientError`` instead of returning arbitrary weights. NaN
-or infinite values raise ``NonFiniteValueError``, as vector assembly would.
+raises ``RankDeficientError`` instead of returning arbitrary weights. Null,
+NaN or infinite values raise ``NonFiniteValueError``, as vector assembly
+would.
 
 ``fit_least_squares_iterative`` reaches the same weights with MLlib's
 L-BFGS solver, for when an iterative fit is wanted.
@@ -20,6 +21,7 @@ L-BFGS solver, for when an iterative fit is wanted.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -62,15 +64,25 @@ class LinearModel:
 
 
 def moments(df: DataFrame, features: Sequence[str], label: str) -> dict:
-    """Row count, means and population covariances in one aggregation."""
+    """Row count, means and population covariances in one aggregation.
+
+    Spark's running covariance aggregates stay precise when means are large
+    against spreads; plain sums of products would cancel digits there (on
+    the price model input they lose about three). Rows with a null feature
+    or label are counted so the fit can refuse them.
+    """
     x = [F.col(f).cast("double") for f in features]
     y = F.col(label).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"),
+            F.count_if(reduce(lambda a, b: a | b, [c.isNull() for c in [*x, y]])).alias("nulls")]
     aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(x)]
     aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}")
              for i in range(len(x)) for j in range(i, len(x))]
     aggs += [F.covar_pop(c, y).alias(f"cy{i}") for i, c in enumerate(x)]
-    return df.agg(*aggs).first().asDict()
+    stats = df.agg(*aggs).first().asDict()
+    if stats["nulls"]:
+        raise NonFiniteValueError(f"{stats['nulls']} rows hold a null feature or label")
+    return stats
 
 
 def solve(stats: dict, features: Sequence[str]) -> tuple[float, dict[str, float]]:

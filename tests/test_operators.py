@@ -223,3 +223,22 @@ def test_confusion_counts_skip_null_forecasts(spark):
 def test_empty_confusion_matrix_is_all_zero(spark):
     df = spark.createDataFrame([], "y_actual int, y_predicted int")
     assert sorted(tuple(r) for r in dense_confusion_matrix(df).collect()) == [(0, 0, 0), (1, 0, 0)]
+
+
+def test_least_squares_keeps_precision_with_large_offsets(spark):
+    # Means near 1e9 with a spread of a few units: plain sums of squares
+    # would cancel every digit; running covariances keep all but the nine
+    # digits the offset takes.
+    rows = [(1e9 + a % 7, 1e9 + (a * 3) % 11, 5.0 + 2.0 * (a % 7) - 1.5 * ((a * 3) % 11))
+            for a in range(500)]
+    df = spark.createDataFrame(rows, "a double, b double, y double")
+    model = fit_least_squares(df, ["a", "b"], "y")
+    assert model.weights["a"] == pytest.approx(2.0, rel=1e-6)
+    assert model.weights["b"] == pytest.approx(-1.5, rel=1e-6)
+
+
+def test_least_squares_rejects_nulls(spark):
+    rows = [(float(a), float(a % 3), 1.0 + a) for a in range(10)] + [(None, 1.0, 2.0)]
+    df = spark.createDataFrame(rows, "a double, b double, y double")
+    with pytest.raises(NonFiniteValueError):
+        fit_least_squares(df, ["a", "b"], "y")
