@@ -269,6 +269,14 @@ def evaluate_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, metrics, f"{out}/metrics")
 
 
+def evaluate_regression_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R², MAE and max error of the training-row price model on each side of
+    the split: the train side is its in-sample fit, the test side the
+    held-out one, so a gap between them shows over-fitting."""
+    split, model, _ = _fitted(spark, tables_dir, "evaluate_regression_by_split")
+    return modeling.error_by_group(modeling.score(split.rows, model), "split")
+
+
 def score_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model input row scored by the training-row model; written as
     ``scored_model_input``."""

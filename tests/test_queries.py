@@ -272,3 +272,24 @@ def test_price_outliers_match_a_direct_solve(spark, tables):
     assert got == expected
     assert all(r["error_ratio"] > 3.0 for r in report)
     assert all(r["abs_error"] == pytest.approx(abs(r["price"] - r["prediction"])) for r in report)
+
+
+def test_metrics_by_split_follow_from_written_rows(spark, sf001):
+    by_side = {r["split"]: r for r in queries.evaluate_regression_by_split(spark, sf001).collect()}
+    out = queries.output_dir(spark, sf001, "evaluate_regression_by_split")
+    coefficients = {r["term"]: r["coefficient"]
+                    for r in queries.fit_price_regression(spark, sf001).collect()}
+    w = np.array([coefficients["intercept"]] + [coefficients[f] for f in FEATURES])
+    for side in ("train", "test"):
+        rows = spark.read.parquet(f"{out}/X_{side}").join(
+            spark.read.parquet(f"{out}/y_{side}"), "row_id").collect()
+        x, y = _design(rows)
+        p = np.column_stack([np.ones(len(x)), x]) @ w
+        got = by_side[side]
+        assert got["rows"] == len(rows)
+        assert got["r2_score"] == pytest.approx(
+            1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum(), rel=1e-6)
+        assert got["mae"] == pytest.approx(np.abs(y - p).mean(), rel=1e-6)
+        assert got["max_error"] == pytest.approx(np.abs(y - p).max(), rel=1e-6)
+    test_metrics = queries.evaluate_regression(spark, sf001).first()
+    assert by_side["test"]["r2_score"] == pytest.approx(test_metrics["r2_score"], rel=1e-9)
