@@ -149,12 +149,13 @@ def duplicate_key_report(companies: DataFrame, shuttles: DataFrame) -> DataFrame
     return duplicate_keys(companies, "companies").unionByName(duplicate_keys(shuttles, "shuttles"))
 
 
-def review_counts(reviews: DataFrame, complete_only: bool = False) -> DataFrame:
-    """Reviews per non-null ``shuttle_id`` (optionally complete rows only)."""
-    rows = reviews.filter(F.col("shuttle_id").isNotNull())
-    if complete_only:
-        rows = rows.filter(no_nulls(REVIEW_COLUMNS))
-    return rows.groupBy("shuttle_id").agg(F.count(F.lit(1)).alias("reviews"))
+def review_counts(reviews: DataFrame, with_complete: bool = False) -> DataFrame:
+    """Reviews per non-null ``shuttle_id``; with ``with_complete`` also the
+    rows without a null (``complete_reviews``), from the same aggregation."""
+    aggs = [F.count(F.lit(1)).alias("reviews")]
+    if with_complete:
+        aggs.append(F.count_if(no_nulls(REVIEW_COLUMNS)).alias("complete_reviews"))
+    return reviews.filter(F.col("shuttle_id").isNotNull()).groupBy("shuttle_id").agg(*aggs)
 
 
 def review_fanout_by_shuttle(shuttles: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -255,15 +256,12 @@ def company_coverage(companies: DataFrame, shuttles: DataFrame, reviews: DataFra
                    .agg(F.count(F.lit(1)).alias("company_rows"),
                         F.count_if(no_nulls(COMPANY_COLUMNS)).alias("complete_company_rows")))
 
-    rev = review_counts(reviews)
-    rev_complete = review_counts(reviews, complete_only=True).withColumnRenamed(
-        "reviews", "complete_reviews")
+    rev = review_counts(reviews, with_complete=True)
     listed = (preprocess_shuttles(shuttles).filter(F.col("company_id").isNotNull())
               .select(F.col("id").alias("shuttle_id"), "company_id",
                       F.col("price").isNotNull().alias("_priced"),
                       (F.col("id").isNotNull() & no_nulls(SHUTTLE_COLUMNS)).alias("_complete")))
-    per_listing = (listed.join(rev, "shuttle_id", "left")
-                   .join(rev_complete, "shuttle_id", "left"))
+    per_listing = listed.join(rev, "shuttle_id", "left")
     per_shuttle_side = per_listing.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("listed_shuttles"),
         F.count_if("_priced").alias("priced_shuttles"),
