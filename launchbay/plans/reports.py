@@ -108,6 +108,24 @@ def screening_confusion_counts(screenings: DataFrame) -> DataFrame:
     return confusion_counts(screenings, "y_actual", "y_predicted")
 
 
+def delivery_lags(screenings: DataFrame) -> DataFrame:
+    """``screened_day, lag_days`` per delivered row: the UTC day of
+    inspection and the whole days from ``screened_at`` to ``received_at``
+    (null when either time is missing)."""
+    micros_per_day = 86_400_000_000
+    lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("screened_at"))
+    return screenings.select(utc_day("screened_at").alias("screened_day"),
+                             F.floor(lag / F.lit(micros_per_day)).alias("lag_days"))
+
+
+def with_day_shares(per_lag: DataFrame) -> DataFrame:
+    """Add each (day, lag) count's ``share`` of its day's deliveries. The
+    input has one row per (day, lag), so each window group is small."""
+    day_total = F.sum("screenings").over(Window.partitionBy("screened_day"))
+    return per_lag.select("screened_day", "lag_days", "screenings",
+                          (F.col("screenings") / day_total).alias("share"))
+
+
 def screening_delivery_lag(screenings: DataFrame) -> DataFrame:
     """How late inspection results arrive, per UTC day of inspection.
 
@@ -119,13 +137,6 @@ def screening_delivery_lag(screenings: DataFrame) -> DataFrame:
     bounds how long a stream must wait for a day to be complete, which is
     what its watermark delay should cover.
     """
-    micros_per_day = 86_400_000_000
-    lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("screened_at"))
-    per_lag = (screenings
-               .select(utc_day("screened_at").alias("screened_day"),
-                       F.floor(lag / F.lit(micros_per_day)).alias("lag_days"))
-               .groupBy("screened_day", "lag_days")
+    per_lag = (delivery_lags(screenings).groupBy("screened_day", "lag_days")
                .agg(F.count(F.lit(1)).alias("screenings")))
-    day_total = F.sum("screenings").over(Window.partitionBy("screened_day"))
-    return per_lag.select("screened_day", "lag_days", "screenings",
-                          (F.col("screenings") / day_total).alias("share"))
+    return with_day_shares(per_lag)
\ No newline at end of file

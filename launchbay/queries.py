@@ -383,6 +383,15 @@ def stream_confusion_counts_deduplicated(spark: SparkSession, tables_dir: str) -
     return streaming.read_confusion(spark, out)
 
 
+def stream_screening_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries per inspection day and whole days late, kept current as
+    screening results stream in, with each count's share of its day."""
+    out, checkpoint = _stream_dirs(spark, tables_dir, "stream_screening_delivery_lag")
+    streaming.run_delivery_lag(streaming.table_stream(spark, tables_dir, "screenings"),
+                               out, checkpoint)
+    return streaming.read_delivery_lag(spark, out)
+
+
 def _static_side(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     """Cleaned shuttles ⋈ companies, written once for the stream to read."""
     shuttles = prepare.preprocess_shuttles(read_table(spark, tables_dir, "shuttles"))

@@ -21,7 +21,7 @@ from launchbay.operators.confusion import DEFAULT_LABELS, cell_counts, dense_row
 from launchbay.operators.regression import LinearModel
 from launchbay.operators.skew import salted_join
 from launchbay.plans.prepare import JOINED_COLUMNS, drop_null_rows, preprocess_shuttles
-from launchbay.plans.reports import utc_day
+from launchbay.plans.reports import delivery_lags, utc_day, with_day_shares
 from launchbay.schemas import RAW
 from launchbay.sources.workbooks import text_table, typed_table
 from launchbay.streaming.sinks import (
@@ -137,6 +137,27 @@ def run_daily_confusion(screenings: DataFrame, out: str, checkpoint: str,
                             out, checkpoint))
 
 
+# --- delivery lag -------------------------------------------------------------
+
+def delivery_lag_updates(screenings: DataFrame) -> DataFrame:
+    """Running count of deliveries per (inspection day, whole days late).
+
+    The state holds one count per (day, lag) pair seen, so it grows with
+    the days covered, not with the deliveries.
+    """
+    return (delivery_lags(screenings).groupBy("screened_day", "lag_days")
+            .agg(F.count(F.lit(1)).alias("screenings")))
+
+
+def run_delivery_lag(screenings: DataFrame, out: str, checkpoint: str) -> None:
+    run_to_end(start_changelog(delivery_lag_updates(screenings), out, checkpoint))
+
+
+def read_delivery_lag(spark: SparkSession, out: str) -> DataFrame:
+    """The current counts with each one's share of its day."""
+    return with_day_shares(current_values(spark, out, ["screened_day", "lag_days"]))
+
+
 # --- model input and scoring -------------------------------------------------
 
 def model_input_updates(reviews: DataFrame, shuttles_with_companies: DataFrame,

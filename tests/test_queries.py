@@ -196,6 +196,7 @@ def test_score_model_input_covers_every_row(spark, sf001):
     ("stream_confusion_counts", "confusion_matrix"),
     ("stream_confusion_counts_deduplicated", "confusion_matrix_deduplicated"),
     ("stream_model_input", "model_input_frame"),
+    ("stream_screening_delivery_lag", "screening_delivery_lag"),
 ])
 def test_streams_end_where_batch_ends(spark, tables, stream, batch):
     assert_same_rows(getattr(queries, stream)(spark, tables).collect(),
@@ -293,3 +294,14 @@ def test_metrics_by_split_follow_from_written_rows(spark, sf001):
         assert got["max_error"] == pytest.approx(np.abs(y - p).max(), rel=1e-6)
     test_metrics = queries.evaluate_regression(spark, sf001).first()
     assert by_side["test"]["r2_score"] == pytest.approx(test_metrics["r2_score"], rel=1e-9)
+
+
+def test_delivery_lag_stream_updates_across_batches(spark, tables):
+    base = work_dir(spark, "tests", run_id())
+    read_table(spark, tables, "screenings").repartition(4).write.parquet(base + "/landing")
+    stream = streaming.table_stream(spark, base + "/landing", "screenings",
+                                    pattern="part-*.parquet", max_files_per_trigger=1)
+    streaming.run_delivery_lag(stream, base + "/out", base + "/checkpoint")
+    assert spark.read.parquet(base + "/out").select("batch_id").distinct().count() >= 2
+    assert_same_rows(streaming.read_delivery_lag(spark, base + "/out").collect(),
+                     queries.screening_delivery_lag(spark, tables).collect())
