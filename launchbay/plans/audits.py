@@ -8,7 +8,7 @@ joins only aggregated tables, so no join fan-out is ever materialised.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchbay.functions.cleaning import (
@@ -324,3 +324,27 @@ def null_drop_report(companies: DataFrame, shuttles: DataFrame, reviews: DataFra
     return (shut.agg(*sums).select(per_column)
             .withColumn("share", F.when(F.col("joined_rows") > 0,
                                         F.col("null_rows") / F.col("joined_rows"))))
+
+
+def normalised_text(column: str) -> Column:
+    """Text with runs of spaces, tabs and line breaks made one space,
+    trimmed and lower-cased: the form under which spellings are compared."""
+    return F.lower(F.trim(F.regexp_replace(F.col(column), r"[ \t\n\r\f]+", " ")))
+
+
+def shuttle_type_variants(shuttles: DataFrame) -> DataFrame:
+    """Every raw ``shuttle_type`` spelling with its normalised form, its rows,
+    and how many spellings share that form.
+
+    The capacity report groups types exactly, so a type entered with other
+    case or spacing forms its own group; spellings with ``spellings`` above
+    one show where that happens. Rows are counted per raw spelling first
+    (partial aggregation on every task), so the second step sees one row
+    per spelling.
+    """
+    per_spelling = (shuttles.groupBy(F.col("shuttle_type").alias("raw_type"))
+                    .agg(F.count(F.lit(1)).alias("rows"))
+                    .withColumn("normalised_type", normalised_text("raw_type")))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normalised_type"))
+    return per_spelling.select("normalised_type", "raw_type", "rows",
+                               spellings.alias("spellings"))

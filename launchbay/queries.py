@@ -90,6 +90,12 @@ def unparseable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.unparseable_values(companies, shuttles)
 
 
+def shuttle_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw shuttle type spellings, their normalised form, rows, and the
+    number of spellings per normalised form."""
+    return audits.shuttle_type_variants(read_table(spark, tables_dir, "shuttles"))
+
+
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company and shuttle ids listed more than once, with distinct variants."""
     return audits.duplicate_key_report(read_table(spark, tables_dir, "companies"),

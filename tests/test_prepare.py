@@ -97,3 +97,20 @@ def test_company_coverage_counts_each_step(spark):
                                             prepare.preprocess_companies(_companies(spark)),
                                             _reviews(spark))
     assert sum(v[-1] for v in got.values()) == model_input.count()
+
+
+def test_shuttle_type_variants_group_spellings(spark):
+    def s(i, kind):
+        return (i, "loc", kind, "ion", "v", 2.0, 4, "strict", 3.0, "t", "f", "$1.0", 1)
+    kinds = ["Type A", "type a", " Type  A ", "Type\tA", "Type A", "Type B", None]
+    shuttles = spark.createDataFrame([s(i, k) for i, k in enumerate(kinds)], SHUTTLES)
+    got = {r["raw_type"]: (r["normalised_type"], r["rows"], r["spellings"])
+           for r in audits.shuttle_type_variants(shuttles).collect()}
+    assert got == {
+        "Type A": ("type a", 2, 4),
+        "type a": ("type a", 1, 4),
+        " Type  A ": ("type a", 1, 4),
+        "Type\tA": ("type a", 1, 4),
+        "Type B": ("type b", 1, 1),
+        None: (None, 1, 1),
+    }
