@@ -348,3 +348,28 @@ def shuttle_type_variants(shuttles: DataFrame) -> DataFrame:
     spellings = F.count(F.lit(1)).over(Window.partitionBy("normalised_type"))
     return per_spelling.select("normalised_type", "raw_type", "rows",
                                spellings.alias("spellings"))
+
+
+def model_input_changes(before: DataFrame, after: DataFrame, key: str = "company_id") -> DataFrame:
+    """Per ``key``, the rows of two versions of a model input table and the
+    rows one would add and remove to turn the first into the second.
+
+    Rows compare by value as multisets (a row present twice before and
+    three times after is one added row; NaN equals NaN). Each version is
+    first reduced to one row per distinct row with its count (exact copies
+    combine on every task), the two are joined on all columns, and the
+    differences are summed per key, so no per-key group is ever collected.
+    Tables without nulls, such as model input tables, compare exactly.
+    """
+    columns = before.columns
+    if after.columns != columns:
+        raise ValueError("both versions must have the same columns in the same order")
+    counted = [df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
+               for df, name in ((before, "_before"), (after, "_after"))]
+    zero = F.lit(0).cast("long")
+    b, a = F.coalesce(F.col("_before"), zero), F.coalesce(F.col("_after"), zero)
+    return (counted[0].join(counted[1], columns, "full")
+            .groupBy(key)
+            .agg(F.sum(b).alias("rows_before"), F.sum(a).alias("rows_after"),
+                 F.sum(F.greatest(a - b, zero)).alias("rows_added"),
+                 F.sum(F.greatest(b - a, zero)).alias("rows_removed")))

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchbay.functions.cleaning import COMPANY_CLEANING, SHUTTLE_CLEANING
+from launchbay.functions.cleaning import COMPANY_CLEANING, SHUTTLE_CLEANING, clean_money
 from launchbay.operators.skew import salted_join
 from launchbay.schemas import COMPANIES, REVIEWS, SHUTTLES
 
@@ -37,9 +37,16 @@ def preprocess_companies(companies: DataFrame) -> DataFrame:
     return companies.withColumns({c: fn(c) for c, fn in COMPANY_CLEANING.items()})
 
 
-def preprocess_shuttles(shuttles: DataFrame) -> DataFrame:
-    """Both check flags to boolean, money price to a number; every row kept."""
-    return shuttles.withColumns({c: fn(c) for c, fn in SHUTTLE_CLEANING.items()})
+def preprocess_shuttles(shuttles: DataFrame, all_separators: bool = False) -> DataFrame:
+    """Both check flags to boolean, money price to a number; every row kept.
+
+    ``all_separators`` reads prices with every thousands separator removed
+    rather than only the first, so prices of a million or more parse.
+    """
+    cleaning = dict(SHUTTLE_CLEANING)
+    if all_separators:
+        cleaning["price"] = lambda c: clean_money(c, all_separators=True)
+    return shuttles.withColumns({c: fn(c) for c, fn in cleaning.items()})
 
 
 def no_nulls(columns: list[str]) -> Column:

@@ -123,6 +123,20 @@ def null_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "reviews"))
 
 
+def price_cleaning_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company id: model input rows when prices drop only the first
+    thousands separator and when they drop every one, and the rows the
+    second rule adds and removes (prices of a million or more parse)."""
+    shuttles = read_table(spark, tables_dir, "shuttles")
+    companies = prepare.preprocess_companies(read_table(spark, tables_dir, "companies"))
+    reviews = read_table(spark, tables_dir, "reviews")
+    first_only = prepare.model_input_table(prepare.preprocess_shuttles(shuttles),
+                                           companies, reviews)
+    every = prepare.model_input_table(prepare.preprocess_shuttles(shuttles, all_separators=True),
+                                      companies, reviews)
+    return audits.model_input_changes(first_only, every)
+
+
 def join_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at each stage of building the model input table."""
     return audits.join_loss_report(read_table(spark, tables_dir, "companies"),

@@ -114,3 +114,15 @@ def test_shuttle_type_variants_group_spellings(spark):
         "Type B": ("type b", 1, 1),
         None: (None, 1, 1),
     }
+
+
+def test_model_input_changes_compare_multisets(spark):
+    schema = "company_id long, price double, kind string"
+    before = spark.createDataFrame(
+        [(1, 10.0, "a"), (1, 10.0, "a"), (1, float("nan"), "b"), (2, 5.0, "c")], schema)
+    after = spark.createDataFrame(
+        [(1, 10.0, "a"), (1, float("nan"), "b"), (1, float("nan"), "b"), (3, 7.0, "d")], schema)
+    got = {r["company_id"]: tuple(r)[1:]
+           for r in audits.model_input_changes(before, after).collect()}
+    # rows before, rows after, added, removed
+    assert got == {1: (3, 3, 1, 1), 2: (1, 0, 0, 1), 3: (0, 1, 1, 0)}
