@@ -373,3 +373,31 @@ def model_input_changes(before: DataFrame, after: DataFrame, key: str = "company
             .agg(F.sum(b).alias("rows_before"), F.sum(a).alias("rows_after"),
                  F.sum(F.greatest(a - b, zero)).alias("rows_added"),
                  F.sum(F.greatest(b - a, zero)).alias("rows_removed")))
+
+
+def price_rule_changes(joined: DataFrame, price: str, other_price: str,
+                       key: str = "company_id") -> DataFrame:
+    """``model_input_changes`` between two price rules, from one join.
+
+    ``joined`` holds the joined rows with every other column complete and
+    both prices: ``price`` under the first rule, ``other_price`` under the
+    second. Row counts per key come from one aggregation. A row whose two
+    prices agree appears identically in both versions and cancels, so the
+    multiset comparison runs only on the rows whose prices differ.
+    """
+    p, q = F.col(price), F.col(other_price)
+    counts = (joined.groupBy(key)
+              .agg(F.count_if(p.isNotNull()).alias("rows_before"),
+                   F.count_if(q.isNotNull()).alias("rows_after"))
+              .filter((F.col("rows_before") > 0) | (F.col("rows_after") > 0)))
+    columns = [c for c in joined.columns if c != other_price]
+    differ = joined.filter(~p.eqNullSafe(q))
+    before = differ.filter(p.isNotNull()).select(*columns)
+    after = differ.filter(q.isNotNull()).select(
+        *[q.alias(price) if c == price else F.col(c) for c in columns])
+    changes = model_input_changes(before, after, key).select(key, "rows_added", "rows_removed")
+    zero = F.lit(0).cast("long")
+    return (counts.join(changes, key, "left")
+            .select(key, "rows_before", "rows_after",
+                    F.coalesce(F.col("rows_added"), zero).alias("rows_added"),
+                    F.coalesce(F.col("rows_removed"), zero).alias("rows_removed")))

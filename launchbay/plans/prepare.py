@@ -13,7 +13,7 @@ joined once, through ``salted_join``, instead of twice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -82,19 +82,21 @@ def join_reviews(shuttles: DataFrame, reviews: DataFrame,
 
 
 def join_companies(shuttles: DataFrame, reviews: DataFrame, companies: DataFrame,
-                   salts: Mapping | None = None, keep_shuttle_id: bool = False) -> DataFrame:
+                   salts: Mapping | None = None, keep_shuttle_id: bool = False,
+                   extra_shuttle_columns: Sequence[str] = ()) -> DataFrame:
     """Shuttle-review pairs joined to their company, before any null drop.
 
     Equivalent to ``join_reviews`` followed by a join on
     ``company_id = companies.id``; inner joins commute, so shuttles meet
     companies first and reviews, the large and skewed side, is joined once.
     With ``keep_shuttle_id`` the join key comes first as ``shuttle_id``, so
-    rows can be traced back to their listing.
+    rows can be traced back to their listing; ``extra_shuttle_columns``
+    (columns added to ``shuttles``) follow the joined columns.
     """
     with_company = shuttles_with_companies(shuttles, companies)
     joined = salted_join(reviews, with_company, "shuttle_id", "id", salts)
     keys = [F.col("shuttle_id")] if keep_shuttle_id else []
-    return joined.select(*keys, *JOINED_COLUMNS)
+    return joined.select(*keys, *JOINED_COLUMNS, *extra_shuttle_columns)
 
 
 def model_input_table(preprocessed_shuttles: DataFrame, preprocessed_companies: DataFrame,

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchbay.functions.cleaning import clean_money
 from launchbay.functions.features import feature_columns
 from launchbay.operators.regression import fit_least_squares_iterative
 from launchbay.operators.skew import hot_key_salts
@@ -126,15 +127,18 @@ def null_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_cleaning_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company id: model input rows when prices drop only the first
     thousands separator and when they drop every one, and the rows the
-    second rule adds and removes (prices of a million or more parse)."""
-    shuttles = read_table(spark, tables_dir, "shuttles")
+    second rule adds and removes (prices of a million or more parse).
+
+    The join runs once, carrying the price under both rules."""
+    raw = read_table(spark, tables_dir, "shuttles")
+    shuttles = prepare.preprocess_shuttles(
+        raw.withColumn("_price_every", clean_money("price", all_separators=True)))
     companies = prepare.preprocess_companies(read_table(spark, tables_dir, "companies"))
-    reviews = read_table(spark, tables_dir, "reviews")
-    first_only = prepare.model_input_table(prepare.preprocess_shuttles(shuttles),
-                                           companies, reviews)
-    every = prepare.model_input_table(prepare.preprocess_shuttles(shuttles, all_separators=True),
-                                      companies, reviews)
-    return audits.model_input_changes(first_only, every)
+    joined = prepare.join_companies(shuttles, read_table(spark, tables_dir, "reviews"),
+                                    companies, extra_shuttle_columns=["_price_every"])
+    complete = joined.filter(prepare.no_nulls(
+        [c for c in prepare.JOINED_COLUMNS if c != LABEL]))
+    return audits.price_rule_changes(complete, LABEL, "_price_every")
 
 
 def join_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,3 +126,15 @@ def test_model_input_changes_compare_multisets(spark):
            for r in audits.model_input_changes(before, after).collect()}
     # rows before, rows after, added, removed
     assert got == {1: (3, 3, 1, 1), 2: (1, 0, 0, 1), 3: (0, 1, 1, 0)}
+
+
+def test_preprocess_shuttles_with_every_separator(spark):
+    def s(i, price):
+        return (i, "loc", "A", "ion", "v", 2.0, 4, "strict", 3.0, "t", "f", price, 1)
+    shuttles = spark.createDataFrame(
+        [s(1, "$1,000,000.0"), s(2, "$1,325.0"), s(3, "TBD"), s(4, None)], SHUTTLES)
+    first = {r["id"]: r["price"] for r in prepare.preprocess_shuttles(shuttles).collect()}
+    every = {r["id"]: r["price"] for r in
+             prepare.preprocess_shuttles(shuttles, all_separators=True).collect()}
+    assert first == {1: None, 2: 1325.0, 3: None, 4: None}
+    assert every == {1: 1_000_000.0, 2: 1325.0, 3: None, 4: None}
