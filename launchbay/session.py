@@ -11,10 +11,15 @@ from pyspark.sql import SparkSession
 #: Settings every job relies on. AQE re-plans joins and coalesces small
 #: shuffle partitions at run time; skew-join splitting is a second line of
 #: defence behind the explicit hot-key salting in ``operators.skew``.
+#: Streaming state lives in RocksDB on executor disk (checkpointed to the
+#: query's checkpoint folder), since deduplicating deliveries however late
+#: keeps every screening id and would not fit in executor memory at scale.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
