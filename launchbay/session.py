@@ -7,6 +7,7 @@ import os
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 #: Settings every job relies on. AQE re-plans joins and coalesces small
 #: shuffle partitions at run time; skew-join splitting is a second line of
@@ -98,4 +99,13 @@ def materialize(df, label: str, partition_by: list[str] | None = None):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_below(df, max_rows: int = 2_000_000):
+    """Hint a broadcast of ``df`` only if it has at most ``max_rows`` rows.
+
+    Meant for narrow tables just written by ``materialize``, whose rows
+    parquet's footers count. Larger ones keep the shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
