@@ -15,7 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchbay.llm import decontaminate, lines, packing, quality, simhash
+from launchbay.llm import (decontaminate, language, licenses, lines, packing, quality, rendering, secrets, simhash,
+                           vectors)
 from launchbay.sources.tables import read_table
 
 
@@ -55,3 +56,40 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     whether resampling keeps it."""
     docs, labels = [read_table(spark, tables_dir, t) for t in ("documents", "labels")]
     return quality.resample(docs.select("doc_id", "text"), labels).select("rec.doc_id", "log_weight", "key", "kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's links with others of its label, and its group."""
+    return vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents, one row for each passage."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return rendering.visible_text(read_table(spark, tables_dir, "pages"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: how many of each kind, where, and a hash of
+    those that the fixed patterns find, to compare runs by."""
+    found = secrets.scan(read_table(spark, tables_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    fixed = F.filter("secrets", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.KINDS],
+                        F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language and the spans of it in each. A third of the
+    documents, by a checksum of their ids, is held out of the learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    part = F.crc32(F.col("doc_id").cast("string")) % 3
+    model = language.fit(docs.where(part != 1).select("text", "lang"))
+    return (docs.select("doc_id", F.coalesce(part == 1, F.lit(False)).alias("held_out"),
+                        language.identify(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans"))
