@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +85,26 @@ def run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def materialize(df, label: str, partition_by: list[str] | None = None):
+#: Folders that ``materialize`` has written in the innermost ``temporary_tables``.
+_made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Delete the tables that ``materialize`` writes within the block at its
+    end, but for lasting ones. Nothing read later may depend on them."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df, label: str, partition_by: list[str] | None = None, lasting: bool = False):
     """Write ``df`` as a parquet table in the shared work folder and return
     it read back.
 
@@ -91,10 +112,13 @@ def materialize(df, label: str, partition_by: list[str] | None = None):
     scan compact, column-pruned parquet instead of recomputing joins, and
     a lost executor costs a re-read, not a recomputation. Tables live under
     ``<shared>/launchbay/stage/<run>/<label>``; the shared folder's retention
-    policy expires them, like checkpoint files.
+    policy expires them, like checkpoint files; ``temporary_tables`` deletes
+    those not ``lasting`` sooner.
     """
     spark = df.sparkSession
     path = work_dir(spark, "stage", run_id(), label)
+    if _made.get() is not None and not lasting:
+        _made.get().append(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
