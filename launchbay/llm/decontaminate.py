@@ -15,8 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchbay.llm.rows import ascii_lower
-from launchbay.session import broadcast_below, materialize
+from launchbay.llm.rows import ascii_lower, number_rows
+from launchbay.session import broadcast_below, materialize, temporary_tables
 
 WINDOW_WORDS = 13
 #: ASCII characters that no word holds; all others are part of one.
@@ -153,9 +153,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
                       item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """``docs`` without the rows that ``contamination`` calls contaminated."""
-    stored = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("rec"),
-                                     tokenized(F.col(text_column)).alias("tokens")), "tokens")
-    hit = materialize(_hits(stored, benchmark, item_column, item_text_column).select("row", "n_hit")
-                      .where("n_hit > 0"), "hit-rows")
-    judged = stored.join(broadcast_below(hit), "row", "left").withColumn("n_words", _n_words(F.col("tokens")))
-    return judged.where(~F.coalesce(F.expr(CONTAMINATED), F.lit(False))).select("rec.*")
+    stored = number_rows(docs)
+    with temporary_tables(docs.sparkSession):
+        tokens = materialize(stored.select("row", tokenized(F.col(f"rec.`{text_column}`")).alias("tokens")), "tokens")
+        hit = materialize(_hits(tokens, benchmark, item_column, item_text_column).select("row", "n_hit"), "hit-rows")
+        judged = tokens.join(broadcast_below(hit), "row").withColumn("n_words", _n_words(F.col("tokens")))
+        contaminated = materialize(judged.where(CONTAMINATED).select("row"), "contaminated-rows", lasting=True)
+    return stored.join(broadcast_below(contaminated), "row", "left_anti").select("rec.*")

@@ -141,12 +141,15 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
         .where("good and id is not null").select("id"), "good-documents")
     ratios = fit(docs, good, id_column, text_column)
     text = F.col(text_column)
-    weighed = materialize(docs.select(F.struct("*").alias("rec"), log_weight(text, ratios).alias("log_weight"),
-                                      gumbel(seed, F.col(id_column), text).alias("noise")), "weighed-documents")
+    weighed = docs.select(F.struct("*").alias("rec"), log_weight(text, ratios).alias("log_weight"),
+                          gumbel(seed, F.col(id_column), text).alias("noise"))
     keyed = weighed.select("rec", "log_weight", (F.col("log_weight") + F.col("noise")).alias("key"))
+    # Weights depend on a row's values alone, so they are the same when the
+    # result is read; storing them alone takes far less room than the texts.
+    keys = materialize(keyed.select("log_weight", "key"), "weights")
     if k is None:
-        k = weighed.where(F.col("log_weight") >= LEAST_LOG_WEIGHT).count()
-    if k >= weighed.count():
+        k = keys.where(F.col("log_weight") >= LEAST_LOG_WEIGHT).count()
+    if k >= keys.count():
         return keyed.withColumn("kept", F.lit(True))
-    cut = kth_largest(keyed.select("key"), k) if k > 0 else float("inf")
+    cut = kth_largest(keys, k) if k > 0 else float("inf")
     return keyed.withColumn("kept", F.col("key") >= cut)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from launchbay.llm.graph import connected_components
 from launchbay.llm.rows import ascii_lower, majority_fingerprint, number_rows
-from launchbay.session import materialize
+from launchbay.session import broadcast_below, materialize, temporary_tables
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SHINGLE_WORDS = 3
@@ -105,10 +105,12 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     """``docs`` with one row of each group: that with the smallest id, null
     ids last. Documents without words form one group."""
     stored = number_rows(docs)
-    prints = materialize(fingerprints(stored.withColumn("id", F.col(f"rec.`{id_column}`")),
-                                      F.col(f"rec.`{text_column}`"), "row", "id"), "document-fingerprints")
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
-    first = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
-    kept = (first.join(near_duplicates(prints), "fingerprint").groupBy("component")
-            .agg(F.min("first").alias("first")).select(F.col("first.row").alias("row")))
-    return stored.join(kept, "row", "left_semi").select("rec.*")
+    with temporary_tables(docs.sparkSession):
+        prints = materialize(fingerprints(stored.withColumn("id", F.col(f"rec.`{id_column}`")),
+                                          F.col(f"rec.`{text_column}`"), "row", "id"), "document-fingerprints")
+        first = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+        kept = first.join(near_duplicates(prints), "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+        others = materialize(prints.select("row").join(kept.select(F.col("first.row").alias("row")), "row", "left_anti"),
+                             "near-duplicates", lasting=True)
+    return stored.join(broadcast_below(others), "row", "left_anti").select("rec.*")
