@@ -22,7 +22,7 @@ BUCKETS = 1 << 14
 #: About as many labelled texts are learned from, drawn by a hash of the text.
 TRAINING_TEXTS = 20_000
 SWITCH_PRICE = 12.0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 UNKNOWN = "und"
 
 #: First code points of Unicode's script ranges. Code points below the first,

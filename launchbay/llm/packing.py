@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 MAX_LENGTH = 2048
 END_ID = 1
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
+#: Documents whose sequences are handed to Spark at once.
+DOCUMENTS_AT_ONCE = 500
 
 #: The tokenizers of this Python worker, by path; workers outlive their tasks.
 _loaded: dict[str, WordEncoder] = {}
@@ -45,9 +47,9 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special) or any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self) > CACHED_WORDS:
-            self.clear()
-            self.parts.clear()
+        for cache in (self, self.parts):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: str) -> bytes:
@@ -116,7 +118,8 @@ def pack(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_c
         if tokenizer_path not in _loaded:
             _loaded[tokenizer_path] = WordEncoder(tokenizer_path)
         encode = _loaded[tokenizer_path].encode
-        for batch in batches:
+        parts = (b.iloc[i:i + DOCUMENTS_AT_ONCE] for b in batches for i in range(0, len(b), DOCUMENTS_AT_ONCE))
+        for batch in parts:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
                 ids = (encode(text) if text else b"") + end
@@ -126,7 +129,8 @@ def pack(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_c
                     start += length
             yield pd.DataFrame(rows, columns=["id", "start", "length", "doc_tokens", "ids"])
 
-    pieces = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(
-        cut, f"id {id_type}, start long, length long, doc_tokens long, ids binary")
-    return pieces.select(F.col("id").alias(id_column), F.monotonically_increasing_id().alias("sequence_id"),
+    # As text, since pandas would read whole numbers with nulls as floats.
+    pieces = docs.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text")).mapInPandas(
+        cut, f"id string, start long, length long, doc_tokens long, ids binary")
+    return pieces.select(F.col("id").cast(id_type).alias(id_column), F.monotonically_increasing_id().alias("sequence_id"),
                          F.log2("length").cast("int").alias("bucket"), "start", "length", "doc_tokens", "ids")

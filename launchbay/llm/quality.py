@@ -28,7 +28,7 @@ PRIOR = 20
 #: Documents that all text makes e^15 times likelier than good text does are
 #: not counted into the number drawn.
 LEAST_LOG_WEIGHT = -15.0
-CACHED_TOKENS = 1_000_000
+CACHED_TOKENS = 200_000
 REPEATED = 1
 
 _tokens = re.compile(r"\w+|[^\w\s]+").findall

@@ -128,9 +128,11 @@ def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_column
                                             F.xxhash64("label", "embedding")))
     distinct = rows.where("vector is not null").groupBy("vector").agg(
         F.first("label").cast("long").alias("label"), F.first("embedding").alias("embedding"),
-        F.min("id").alias("id"), F.count("*").alias("copies"))
+        F.min("id").cast("string").alias("id"), F.count("*").alias("copies"))
     schema = distinct.withColumn("buckets", F.array(F.lit(0).cast("long"))).schema
-    hashed = materialize(distinct.mapInPandas(_hash_vectors, schema), "hashed-vectors")
+    # Ids pass as text, since pandas would read whole numbers with nulls as floats.
+    hashed = materialize(distinct.mapInPandas(_hash_vectors, schema)
+                         .withColumn("id", F.col("id").cast(vectors.schema[id_column].dataType)), "hashed-vectors")
 
     members = hashed.select("vector", F.explode(F.array_distinct("buckets")).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")

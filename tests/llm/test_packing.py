@@ -26,7 +26,7 @@ def test_pieces_join_to_the_tokenizers_ids(spark, tokenizer_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    data = [(None if i == 3 else i, text, 5, "clash") for i, text in enumerate(TEXTS)]
+    data = [(None if i == 3 else (1 << 60) + i, text, 5, "clash") for i, text in enumerate(TEXTS)]
     frame = spark.createDataFrame(data + [data[4]], "doc_id long, text string, length int, ids string")
     rows = packing.pack(frame, tokenizer_path).orderBy("sequence_id").collect()
     assert len({r.sequence_id for r in rows}) == len(rows)

@@ -30,7 +30,7 @@ def all_pairs(rows):
 def test_links_and_components(spark, monkeypatch):
     rng = np.random.default_rng(3)
     rows = [(1000 - i, [float(x) for x in v], i % 2, "clash", 1) for i, v in enumerate(clusters(rng))]
-    rows += [(2000 + i, rows[5][1], rows[5][2], None, None) for i in range(30)] + [(3000, rows[5][1], None, "", 0)]
+    rows += [((1 << 60) + i, rows[5][1], rows[5][2], None, None) for i in range(30)] + [(3000, rows[5][1], None, "", 0)]
     odd = [None, [], [0.0] * 64, [None] + [1.0] * 63, [float("nan")] * 64, [float("inf")] * 64]
     rows += [(4000 + i, v, 1, "", 0) for i, v in enumerate(odd)]
     keep, linked = all_pairs(rows)
@@ -47,5 +47,13 @@ def test_links_and_components(spark, monkeypatch):
         assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_ids_may_be_null_and_large(spark):
+    vector = [1.0, 2.0, 3.0]
+    rows = [(None, [3.0, -1.0, 2.0], 1), ((1 << 60) + 1, vector, 1), ((1 << 60) + 3, vector, 1)]
+    got = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [(None, 0, None, True), ((1 << 60) + 1, 1, (1 << 60) + 1, True), ((1 << 60) + 3, 1, (1 << 60) + 1, False)], key=str)
+
+
 def test_empty_table(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], SCHEMA)).isEmpty()
