@@ -41,7 +41,7 @@ def _summarise(key: str, capacity: int):
             if len(counts) > 2 * capacity:
                 counts = _reduce(counts, capacity)
         counts = _reduce(counts, capacity)
-        yield pd.DataFrame({"key": counts.index.to_list(),
+        yield pd.DataFrame({"key": pd.Series(counts.index.to_list(), dtype=object),
                             "count": counts.to_numpy(dtype="int64")})
     return summarise
 
@@ -52,11 +52,13 @@ def key_summary(df: DataFrame, key: str, capacity: int = 1000) -> DataFrame:
     ``N / (capacity + 1)`` for ``N`` non-null keys. Keys absent from the
     summary have true counts of at most that bound."""
     schema = T.StructType([
-        T.StructField("key", df.schema[key].dataType),
+        T.StructField("key", T.StringType()),
         T.StructField("count", T.LongType()),
     ])
-    parts = df.select(key).mapInPandas(_summarise(key, capacity), schema)
-    return parts.groupBy("key").agg(F.sum("count").alias("estimate"))
+    # Keys pass as text, since pandas reads whole numbers with nulls as floats.
+    parts = df.select(F.col(key).cast("string")).mapInPandas(_summarise(key, capacity), schema)
+    return (parts.groupBy(F.col("key").cast(df.schema[key].dataType).alias("key"))
+            .agg(F.sum("count").alias("estimate")))
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01,

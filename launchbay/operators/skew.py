@@ -2,8 +2,7 @@
 
 One busy key can hold a large share of a table (a single shuttle may own a
 tenth or a third of all reviews). A plain shuffle join sends all of that
-key's rows to one task. ``salted_join`` finds such keys with the bounded
-heavy-hitter sketch, spreads each one's rows over several salt values on
+key's rows to one task. ``salted_join`` counts the rows of each key, spreads each one's rows over several salt values on
 the large side, and repeats only the matching rows of the other side once
 per salt. Keys that are not hot keep salt 0 and join as usual, so the plan
 is one scan and one shuffle per side, exactly like the plain join.
@@ -18,53 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from launchbay.operators.sketches import heavy_hitters
-
 #: Rows one join task should receive for a single key before it is split.
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
-#: Smallest key share the sketch resolves. Keys above ``rows_per_task`` but
-#: below this share of a huge table are left to adaptive skew-join
-#: splitting; the sketch keeps at most 5 / share counters per task.
-MIN_SKETCH_SHARE = 1e-4
-
-#: Largest number of hot keys carried in the broadcast salt table. The
-#: sketch reports fewer than 1.25 / share keys, so this is never reached
-#: with the default shares.
-MAX_HOT_KEYS = 20_000
-
 
-def hot_key_salts(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                  min_share: float | None = None, error_share: float | None = None) -> dict:
+def hot_key_salts(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> dict:
     """Map each hot key of ``df`` to the number of salts its rows need.
 
-    A key is hot when it may hold more than ``rows_per_task`` rows. The
-    sketch looks for keys holding ``rows_per_task / rows`` of the table
-    (but no finer than ``MIN_SKETCH_SHARE``), so on tables up to
-    ``rows_per_task / MIN_SKETCH_SHARE`` rows every such key is found. Its
-    estimates undercount by at most ``error_share · rows``, so keys are
-    judged, and salts counted, on that upper bound. The result is bounded
-    by the sketch (fewer than 1 / (min_share - error_share) keys).
+    A key is hot when it holds more than ``rows_per_task`` rows. Counts are
+    exact and combined on each task before the shuffle. There can be at most
+    rows / ``rows_per_task`` hot keys, so the result is small at any size.
     """
-    rows = df.count()
-    if rows <= rows_per_task:
-        # No key can exceed one task's share; skip the sketch. On a plain
-        # parquet scan this count reads only row-group metadata.
-        return {}
-    if min_share is None:
-        min_share = min(0.5, max(rows_per_task / rows, MIN_SKETCH_SHARE))
-    if error_share is None:
-        error_share = min_share / 5
-    slack = error_share * rows
-    upper = F.col("estimate") + F.lit(slack)
-    hitters = (heavy_hitters(df, key, min_share=min_share, error_share=error_share)
-               .filter(upper > F.lit(rows_per_task))
-               .select("key", upper.alias("upper"))
-               .limit(MAX_HOT_KEYS + 1)
-               .collect())
-    if len(hitters) > MAX_HOT_KEYS:
-        raise RuntimeError("too many hot keys for a broadcast salt table")
-    return {r["key"]: int(math.ceil(r["upper"] / rows_per_task)) for r in hitters}
+    hot = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).count()
+           .where(F.col("count") > rows_per_task).collect())
+    return {r["key"]: math.ceil(r["count"] / rows_per_task) for r in hot}
 
 
 def _salt_table(spark: SparkSession, key_type: T.DataType, salts: Mapping) -> DataFrame:

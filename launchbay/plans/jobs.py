@@ -3,8 +3,9 @@
 Every output is a folder written by Spark's committer and replaced on a
 rerun, never appended to. A folder is finished once its ``_SUCCESS``
 marker exists; ``full_job(resume=True)`` reuses stages whose outputs are
-all finished and reruns the rest (and everything after them), so a job
-stopped part-way finishes with complete outputs and no duplicates.
+all finished and were made from the same input files and parameters, and
+reruns the rest (and everything after them), so a job stopped part-way
+finishes with complete outputs and no duplicates.
 
 Output folder layout below ``out_dir``::
 
@@ -15,6 +16,8 @@ Output folder layout below ``out_dir``::
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +92,7 @@ def prepare_job(spark: SparkSession, inputs: RawInputs, out_dir: str) -> DataFra
 
 
 def model_job(spark: SparkSession, out_dir: str, seed: int = SEED,
-              test_size: float = TEST_SIZE) -> DataFrame:
+              test_size: float = TEST_SIZE, features: Sequence[str] = FEATURES) -> DataFrame:
     """Split the model input table, fit on training rows, score test rows.
 
     Writes the four split tables (``row_id`` plus features, or plus price),
@@ -97,13 +100,13 @@ def model_job(spark: SparkSession, out_dir: str, seed: int = SEED,
     rank-deficient training matrix raises before anything is fitted.
     """
     model_input = sinks.read_finished(spark, _path(out_dir, "model_input_table"))
-    split = modeling.split_train_test(model_input, seed=seed, test_size=test_size)
-    for name, table in modeling.split_tables(split).items():
+    split = modeling.split_train_test(model_input, seed=seed, test_size=test_size, features=features)
+    for name, table in modeling.split_tables(split, features).items():
         sinks.write_table(table, _path(out_dir, name))
     # The split rows are checkpointed, and the four tables were written from
     # that checkpoint, so fitting and scoring read exactly the written rows
     # without joining X and y back together.
-    model = modeling.fit_price_model(split.train(), FEATURES, LABEL)
+    model = modeling.fit_price_model(split.train(), features, LABEL)
     sinks.write_table(model.coefficients(spark), _path(out_dir, "coefficients"))
     metrics = modeling.evaluate(modeling.score(split.test(), model))
     sinks.write_table(metrics, _path(out_dir, "metrics"))
@@ -134,22 +137,44 @@ def read_screenings(spark: SparkSession, inputs: RawInputs) -> DataFrame:
     return spark.read.schema(SCREENINGS).format(inputs.screenings_format).load(inputs.screenings)
 
 
+def _files(spark: SparkSession, *folders: str) -> str:
+    """A checksum of the files' paths, sizes and times; their content isn't read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    return str(files.agg(F.count("*"), F.sum("file")).first())
+
+
+def _made_from(spark: SparkSession, out_dir: str, stage: str) -> str | None:
+    path = _path(out_dir, f"made_from/{stage}")
+    return spark.read.text(path).first()[0] if sinks.is_finished(spark, path) else None
+
+
 def full_job(spark: SparkSession, inputs: RawInputs, out_dir: str, seed: int = SEED,
-             test_size: float = TEST_SIZE, resume: bool = False) -> DataFrame:
+             test_size: float = TEST_SIZE, resume: bool = False,
+             features: Sequence[str] = FEATURES) -> DataFrame:
     """Prepare, model and report in order; returns the metrics row.
 
-    Any stage error stops the job. With ``resume`` a stage whose outputs
-    are all finished is reused, unless an earlier stage had to run again.
+    Any stage error stops the job. With ``resume`` a stage is reused whose
+    outputs are all finished and whose record in ``made_from`` names the
+    same input files and parameters, unless an earlier one had to run again.
     """
+    stages = (
+        ("prepare", PREPARE_OUTPUTS, [_files(spark, inputs.companies_csv, inputs.reviews_csv, inputs.shuttle_workbooks)],
+         lambda: prepare_job(spark, inputs, out_dir)),
+        ("model", MODEL_OUTPUTS, [seed, test_size, *features],
+         lambda: model_job(spark, out_dir, seed=seed, test_size=test_size, features=features)),
+        ("report", REPORT_OUTPUTS, [_files(spark, inputs.screenings)],
+         lambda: report_job(spark, read_screenings(spark, inputs), out_dir)),
+    )
     rerun = not resume
-    if rerun or not _finished(spark, out_dir, PREPARE_OUTPUTS):
-        prepare_job(spark, inputs, out_dir)
-        rerun = True
-    if rerun or not _finished(spark, out_dir, MODEL_OUTPUTS):
-        model_job(spark, out_dir, seed=seed, test_size=test_size)
-        rerun = True
-    if rerun or not _finished(spark, out_dir, REPORT_OUTPUTS):
-        report_job(spark, read_screenings(spark, inputs), out_dir)
+    for stage, outputs, source, run in stages:
+        record = json.dumps(source)
+        if rerun or not _finished(spark, out_dir, outputs) or _made_from(spark, out_dir, stage) != record:
+            # The old record goes first, so that a stop leaves none beside new outputs.
+            sinks.write_text(spark.createDataFrame([("unfinished",)], "value string"), _path(out_dir, f"made_from/{stage}"))
+            run()
+            sinks.write_text(spark.createDataFrame([(record,)], "value string"), _path(out_dir, f"made_from/{stage}"))
+            rerun = True
     return sinks.read_finished(spark, _path(out_dir, "metrics"))
 
 

@@ -211,24 +211,30 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest -----------------------------------------------------------------
 
 def csv_stream(spark: SparkSession, folder: str, schema: T.StructType,
-               max_files_per_trigger: int = 1) -> DataFrame:
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """CSV exports landing in ``folder``, each file read once, fixed schema;
-    a value that does not fit its column fails the query."""
-    return (spark.readStream.schema(schema)
+    a value that does not fit its column, or a header with other columns or
+    another order, fails the query. A batch takes all new files unless limited."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.schema(schema).option("enforceSchema", False)
             .option("header", True).option("escape", '"')
             .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
             .csv(folder))
 
 
 def workbook_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                    max_files_per_trigger: int = 1) -> DataFrame:
-    """Workbooks landing in ``folder``: first-sheet rows typed to ``schema``."""
-    files = (spark.readStream.format("binaryFile")
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Workbooks landing in ``folder``: first-sheet rows typed to ``schema``.
+    A batch takes all new files unless limited."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = (reader.format("binaryFile")
              .schema(BINARY_FILE_SCHEMA)
              .option("pathGlobFilter", "*.xlsx")
-             .option("maxFilesPerTrigger", max_files_per_trigger)
              .load(folder))
     return typed_table(text_table(files, [f.name for f in schema.fields]), schema)

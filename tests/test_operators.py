@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from launchbay.operators.confusion import confusion_counts, dense_confusion_matrix
 from launchbay.operators.metrics import regression_metrics
 from launchbay.operators.positions import bucket_count, seeded_positions
@@ -242,3 +242,11 @@ def test_least_squares_rejects_nulls(spark):
     df = spark.createDataFrame(rows, "a double, b double, y double")
     with pytest.raises(NonFiniteValueError):
         fit_least_squares(df, ["a", "b"], "y")
+
+
+def test_hot_and_heavy_keys_keep_large_ids(spark):
+    first, second = (1 << 60) + 1, (1 << 60) + 2
+    df = spark.createDataFrame([(first,)] * 30 + [(second,)] * 20 + [(None,)] * 50, "k long")
+    assert hot_key_salts(df, "k", rows_per_task=10) == {first: 3, second: 2}
+    found = heavy_hitters(df, "k", min_share=0.1, error_share=0.01).collect()
+    assert {r["key"]: r["estimate"] for r in found} == {first: 30, second: 20}

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from launchbay.plans import audits, prepare, reports
 from launchbay.schemas import COMPANIES, REVIEWS, SHUTTLES
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from launchbay import queries
 from launchbay.plans.audits import unparseable_shuttles
 from launchbay.plans.modeling import split_sizes

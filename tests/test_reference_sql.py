@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 from launchbay import queries
 from launchbay.sql import available, reference_sql
 
