@@ -12,6 +12,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,14 +38,20 @@ _script_numbers = {name: i for i, name in enumerate(sorted(set(SCRIPTS.values())
 _words = re.compile(r"[^\W\d_]+")
 
 
+@cache
 def script(letter: str) -> int:
     """The number of the letter's script."""
     return _script_numbers[SCRIPTS[int(_starts[np.searchsorted(_starts, ord(letter), "right") - 1])]]
 
 
+@lru_cache(1 << 16)
+def _bucket(triple: str) -> int:
+    return zlib.crc32(triple.encode("utf-8", "surrogatepass")) % BUCKETS
+
+
 def _triples(word: str) -> list[int]:
     padded = f"<{word.lower()}>"
-    return [zlib.crc32(padded[i:i + 3].encode("utf-8", "surrogatepass")) % BUCKETS for i in range(len(padded) - 2)]
+    return [_bucket(padded[i:i + 3]) for i in range(len(padded) - 2)]
 
 
 @dataclass
@@ -82,20 +90,27 @@ def fit(texts: DataFrame, training_texts: int = TRAINING_TEXTS) -> Model:
 
 
 class _Scores(dict):
-    """Each word's scores, as rows of one table."""
+    """Each word's row in ``table``, which holds its score in each language."""
 
     def __init__(self, model: Model):
         super().__init__()
-        self.model, self.rows = model, []
+        self.model = model
+        self.clear()
+
+    def clear(self) -> None:
+        super().clear()
+        self.table = np.zeros((0, len(self.model.languages)))
 
-    def __missing__(self, word: str) -> int:
-        allowed = self.model.scripts[script(word[0])]
-        score = self.model.triples[_triples(word)].sum(axis=0)
-        if allowed.any():
-            score = np.where(allowed, score, score.min() - 4 * SWITCH_PRICE)
-        self.rows.append(score - score.max())
-        self[word] = len(self.rows) - 1
-        return self[word]
+    def learn(self, words: list[str]) -> None:
+        """Score the words that have no row yet, all at once."""
+        triples = [_triples(word) for word in words]
+        starts = np.cumsum([0, *map(len, triples[:-1])])
+        scores = np.add.reduceat(self.model.triples[list(chain.from_iterable(triples))], starts)
+        allowed = self.model.scripts[[script(word[0]) for word in words]]
+        least = scores.min(axis=1, keepdims=True) - 4 * SWITCH_PRICE
+        scores = np.where(allowed | ~allowed.any(axis=1, keepdims=True), scores, least)
+        self.update(zip(words, range(len(self), len(self) + len(words))))
+        self.table = np.concatenate([self.table, scores - scores.max(axis=1, keepdims=True)])
 
 
 def _best_paths(scores: np.ndarray, lengths: np.ndarray, price: float) -> np.ndarray:
@@ -128,16 +143,17 @@ def label_texts(texts: list[str | None], scores: _Scores, price: float = SWITCH_
     """``(language, share of letters in it, spans)`` of each text."""
     if len(scores) > CACHED_WORDS:
         scores.clear()
-        scores.rows.clear()
     languages = scores.model.languages
     words = [_words.findall(text or "") for text in texts]
     results: list[tuple] = [(UNKNOWN, 0.0, [])] * len(texts)
     order = sorted((i for i, own in enumerate(words) if own), key=lambda i: -len(words[i]))
     if not order or not languages:
         return results
+    if new := [word for word in set(chain.from_iterable(words)) if word not in scores]:
+        scores.learn(new)
     rows = np.array([scores[word] for i in order for word in words[i]])
     lengths = np.array([len(words[i]) for i in order])
-    path = _best_paths(np.array(scores.rows)[rows], lengths, price)
+    path = _best_paths(scores.table[rows], lengths, price)
     ends = np.cumsum(lengths)
     for i, end, length in zip(order, ends, lengths):
         own = path[end - length:end]
