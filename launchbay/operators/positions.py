@@ -7,18 +7,15 @@ however the input is partitioned. Identical rows are interchangeable.
 Plan:
 
 1. Collapse exact copies with a map-side combined ``groupBy`` over all
-   columns, keeping a ``_copies`` count. A group of copies holding a third
-   of the table becomes one row here.
-2. Hash each distinct row with the seed (``xxhash64``) into buckets: at
-   least ``buckets`` of them, more when there are over
-   ``rows_per_bucket`` distinct rows per bucket, so one window task never
-   ranks more than about that many rows. The bucket totals (one number
-   per bucket, from a single aggregation) give every bucket its offset.
-3. A window partitioned by bucket and ordered by (hash, row contents) gives
-   running copy counts, so each distinct row owns a range of positions.
-4. Rows expand back into their copies. Ranges longer than ``rows_per_chunk``
-   are cut into chunks that are spread over tasks before expanding, so no
-   task expands a huge copy group alone.
+   columns, keeping a ``_copies`` count, and cut groups of over
+   ``rows_per_piece`` copies into numbered pieces.
+2. Hash each piece with the seed (``xxhash64``). The order is that of the
+   hashes, so it depends on the seed and the rows alone.
+3. The leading bits of the hash are its bucket. The bucket totals (one number
+   per bucket, from a single aggregation) give every bucket its offset, and a
+   window within each bucket gives each piece its range of positions.
+4. Pieces expand back into their copies. Those of one huge group lie in many
+   buckets, so no task expands the group alone.
 
 The collapsed table is written as a parquet table in the shared folder:
 it is read several times, and the written table cuts the lineage, so a
@@ -32,77 +29,45 @@ from pyspark.sql import functions as F
 
 from launchbay.session import materialize
 
-#: Fewest hash buckets of distinct rows. Each bucket is ranked by one
-#: window group, and the bucket totals (one row per bucket) form a small
-#: table that is broadcast back.
+#: Fewest hash buckets. Each is ranked by one window group; their totals form
+#: a small table that is broadcast back.
 DEFAULT_BUCKETS = 65_536
 
-#: Distinct rows per bucket above which the bucket count grows, so the
-#: rows one window task sorts stay bounded (65,536 buckets of this size
-#: cover about 1.3e11 distinct rows).
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+#: Distinct rows per bucket above which there are more buckets, so that what
+#: one window group sorts stays bounded.
+ROWS_PER_BUCKET = 2_000_000
 
-#: Copies expanded by one task before a copy range is split into chunks.
-DEFAULT_ROWS_PER_CHUNK = 1_000_000
-
-
-def bucket_count(distinct_rows: int, buckets: int = DEFAULT_BUCKETS,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    """Buckets for ``distinct_rows``: ``buckets``, or more when each would
-    hold over ``rows_per_bucket`` rows."""
-    return max(int(buckets), -(-int(distinct_rows) // int(rows_per_bucket)))
+#: Copies that are expanded together.
+DEFAULT_ROWS_PER_PIECE = 1_000_000
 
 
 def seeded_positions(df: DataFrame, seed: int = 3, position_col: str = "row_id",
                      buckets: int = DEFAULT_BUCKETS,
-                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                     stage: bool = True,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
+                     rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> tuple[DataFrame, int]:
     """Return ``(df with position_col first, n)``; positions are 0..n-1.
 
-    The positions depend on the seed and the rows only (through the number
-    of distinct rows, which sets the bucket count), never on partitioning.
+    The positions depend on the seed, the rows and ``rows_per_piece`` only,
+    never on partitioning or the number of buckets.
     """
-    spark = df.sparkSession
     cols = df.columns
-    content = [F.col(c) for c in cols]
-
-    variants = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-                .withColumn("_hash", F.xxhash64(F.lit(int(seed)), *content)))
-    if stage:
-        variants = materialize(variants, "positions")
+    last_piece = F.floor((F.col("_copies") - 1) / rows_per_piece)
+    pieces = materialize(
+        df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)).alias("_piece"))
+        .withColumn("_copies", F.least(F.lit(rows_per_piece), F.col("_copies") - F.col("_piece") * rows_per_piece))
+        .withColumn("_hash", F.xxhash64(F.lit(int(seed)), "_piece", *cols)), "positions")
     # On the written table this count reads only file metadata.
-    n_buckets = bucket_count(variants.count(), buckets, rows_per_bucket)
-    variants = variants.withColumn(
-        "_bucket", F.pmod(F.col("_hash"), F.lit(n_buckets)).cast("int"))
+    bits = max(1, (max(buckets, pieces.count() // ROWS_PER_BUCKET) - 1).bit_length())
+    pieces = pieces.withColumn("_bucket", F.shiftright("_hash", 64 - bits))
 
-    # Offsets come from the bucket totals (at most ``buckets`` rows), so the
-    # running sum over them is a small, bounded window; only n reaches the
-    # driver.
-    totals = variants.groupBy("_bucket").agg(F.sum("_copies").alias("_rows"))
+    totals = pieces.groupBy("_bucket").agg(F.sum("_copies").alias("_rows"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = totals.select("_bucket",
                             (F.sum("_rows").over(running) - F.col("_rows")).alias("_offset"))
-    n = int(variants.agg(F.sum("_copies")).first()[0] or 0)
+    n = int(pieces.agg(F.sum("_copies")).first()[0] or 0)
 
-    order = Window.partitionBy("_bucket").orderBy("_hash", *cols).rowsBetween(
+    order = Window.partitionBy("_bucket").orderBy("_hash", "_piece", *cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = (variants.withColumn("_end", F.sum("_copies").over(order))
-              .join(F.broadcast(offsets), "_bucket")
-              .withColumn("_start", F.col("_offset") + F.col("_end") - F.col("_copies")))
-
-    light = (ranked.filter(F.col("_copies") <= rows_per_chunk)
-             .select(F.explode(F.sequence(F.col("_start"),
-                                          F.col("_start") + F.col("_copies") - 1))
-                     .alias(position_col), *cols))
-    chunk = F.lit(rows_per_chunk).cast("long")
-    heavy = (ranked.filter(F.col("_copies") > rows_per_chunk)
-             .withColumn("_chunk", F.explode(F.sequence(
-                 F.lit(0).cast("long"), F.ceil(F.col("_copies") / chunk).cast("long") - 1)))
-             .withColumn("_cstart", F.col("_start") + F.col("_chunk") * chunk)
-             .withColumn("_clen", F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk))
-             .repartition("_cstart")
-             .select(F.explode(F.sequence(F.col("_cstart"),
-                                          F.col("_cstart") + F.col("_clen") - 1))
-                     .alias(position_col), *cols))
-    return light.unionByName(heavy), n
+    end = F.col("_offset") + F.col("_end")
+    ranked = pieces.withColumn("_end", F.sum("_copies").over(order)).join(F.broadcast(offsets), "_bucket")
+    return ranked.select(F.explode(F.sequence(end - F.col("_copies"), end - 1)).alias(position_col), *cols), n

@@ -1,107 +1,65 @@
 """Approximate counting that never shuffles one row per distinct key.
 
-``key_summary`` builds a Misra–Gries summary of a key column inside each
-partition (pandas over Arrow batches of that single column) and merges the
-summaries with an ordinary Spark aggregation. Each partition sends at most
-``capacity`` keys, so the shuffle is bounded by partitions × capacity no
-matter how many distinct keys the table holds. Summed summaries undercount
-any key by at most ``N / (capacity + 1)`` rows, where ``N`` is the number
-of non-null keys (Misra–Gries summaries are mergeable by addition).
+Each task condenses its rows into a sketch of bounded size. Sketches merge in
+two steps, first within ``MERGE_GROUPS`` groups of tasks and then across those,
+so that no task receives the sketches of all.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+MERGE_GROUPS = 256
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters, Misra–Gries style: subtract the
-    (capacity+1)-th largest count from every counter and drop the rest."""
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="mergesort")
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
 
-
-def _summarise(key: str, capacity: int):
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            keys = pdf[key].dropna()
-            if keys.empty:
-                continue
-            counts = counts.add(keys.value_counts(), fill_value=0)
-            if len(counts) > 2 * capacity:
-                counts = _reduce(counts, capacity)
-        counts = _reduce(counts, capacity)
-        yield pd.DataFrame({"key": pd.Series(counts.index.to_list(), dtype=object),
-                            "count": counts.to_numpy(dtype="int64")})
-    return summarise
-
-
-def key_summary(df: DataFrame, key: str, capacity: int = 1000) -> DataFrame:
-    """Merged Misra–Gries summary of ``key`` with columns ``key`` and
-    ``estimate``: a lower bound of each key's true count, off by at most
-    ``N / (capacity + 1)`` for ``N`` non-null keys. Keys absent from the
-    summary have true counts of at most that bound."""
-    schema = T.StructType([
-        T.StructField("key", T.StringType()),
-        T.StructField("count", T.LongType()),
-    ])
-    # Keys pass as text, since pandas reads whole numbers with nulls as floats.
-    parts = df.select(F.col(key).cast("string")).mapInPandas(_summarise(key, capacity), schema)
-    return (parts.groupBy(F.col("key").cast(df.schema[key].dataType).alias("key"))
-            .agg(F.sum("count").alias("estimate")))
+def _by_task(df: DataFrame):
+    """``df`` grouped by the task that reads a row, for a first merge."""
+    return df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01,
-                  error_share: float = 0.001, total: int | None = None) -> DataFrame:
+                  error_share: float = 0.001) -> DataFrame:
     """Keys holding at least ``min_share`` of the non-null rows.
 
     Every key with share ≥ ``min_share`` is reported, and every reported key
-    has share ≥ ``min_share - error_share``; each estimate undercounts by at
+    has share ≥ ``min_share - error_share``; each estimate overcounts by at
     most ``error_share`` of the total. Returns ``key, estimate, total, share``.
-    ``total``, the number of non-null keys, is counted when not given.
     """
     if not 0 < error_share < min_share:
         raise ValueError("need 0 < error_share < min_share")
-    capacity = int(math.ceil(1.0 / error_share))
-    if total is None:
-        # One pruned, JVM-side pass for the total; the sketch is the second.
-        total = df.filter(F.col(key).isNotNull()).count()
-    # Estimates only undercount, by less than error_share · total, so a
-    # threshold of (min_share - error_share) · total keeps every true heavy key.
-    threshold = (min_share - error_share) * total
-    return (key_summary(df, key, capacity)
-            .filter(F.col("estimate") >= F.lit(threshold))
-            .withColumn("total", F.lit(total).cast("long"))
-            .withColumn("share", F.col("estimate") / F.lit(float(max(total, 1)))))
+    # A frequent-items sketch errs by at most 3.5 / tracked keys of the total.
+    tracked = math.ceil(3.5 / error_share)
+    most = math.ceil(1 / (min_share - error_share))
+    keys = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"))
+    parts = _by_task(keys).agg(F.expr(f"approx_top_k_accumulate(_key, {tracked})").alias("sketch"),
+                               F.count("*").alias("rows"))
+    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+                       F.sum("rows").alias("total")).where("total > 0")
+    return (merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("key", "estimate"))
+            .where(F.col("estimate") >= min_share * F.col("total"))
+            .select("key", "estimate", "total", (F.col("estimate") / F.col("total")).alias("share")))
 
 
 def distinct_and_overlap(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
-                         lg_nom_entries: int = 20) -> DataFrame:
+                         lg_nom_entries: int = 17) -> DataFrame:
     """Estimated distinct non-null ``left_key`` values, and how many of them
     also occur as ``right_key``, from two theta sketches.
 
-    Both key columns are read in one scan of their union; each task builds
-    the two sketches and Spark merges them, so no key is shuffled. Theta
-    sketches are exact below ``2**lg_nom_entries`` distinct values and keep
-    a relative error near ``1 / sqrt(2**lg_nom_entries)`` above it; their
-    intersection estimates the overlap.
+    Both key columns are read in one scan of their union, and no key is
+    shuffled. Theta sketches are exact below ``2**lg_nom_entries`` distinct
+    values and keep a relative error near ``1 / sqrt(2**lg_nom_entries)``
+    above it; their intersection estimates the overlap.
     """
     tagged = (left.select(F.col(left_key).alias("_key"), F.lit(True).alias("_left"))
               .unionByName(right.select(F.col(right_key).alias("_key"),
                                         F.lit(False).alias("_left"))))
-    sketches = tagged.agg(
+    parts = _by_task(tagged).agg(
         F.theta_sketch_agg(F.when(F.col("_left"), F.col("_key")), lg_nom_entries).alias("_l"),
         F.theta_sketch_agg(F.when(~F.col("_left"), F.col("_key")), lg_nom_entries).alias("_r"))
+    sketches = parts.agg(*[F.theta_union_agg(side, lg_nom_entries).alias(side) for side in ("_l", "_r")])
     return sketches.select(
         F.theta_sketch_estimate("_l").cast("double").alias("distinct"),
         F.theta_sketch_estimate(F.theta_intersection("_l", "_r")).cast("double").alias("overlap"))

@@ -225,7 +225,7 @@ def join_loss_report(companies: DataFrame, shuttles: DataFrame, reviews: DataFra
 def approx_review_heavy_hitters(reviews: DataFrame, min_share: float = 0.01,
                                 error_share: float = 0.001) -> DataFrame:
     """Shuttles receiving at least ``min_share`` of the reviews, estimated
-    with a bounded Misra–Gries sketch: ``shuttle_id, reviews, share``."""
+    with a bounded sketch: ``shuttle_id, reviews, share``."""
     return (heavy_hitters(reviews, "shuttle_id", min_share, error_share)
             .select(F.col("key").alias("shuttle_id"), F.col("estimate").alias("reviews"),
                     "share"))

@@ -63,6 +63,12 @@ def _path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
+def publish_shuttles(spark: SparkSession, workbooks: str, out_dir: str) -> None:
+    """Load and clean the shuttle workbooks, all that the reports need."""
+    sinks.write_table(prepare.preprocess_shuttles(read_workbooks(spark, workbooks, SHUTTLES)),
+                      _path(out_dir, "preprocessed_shuttles"))
+
+
 def prepare_job(spark: SparkSession, inputs: RawInputs, out_dir: str) -> DataFrame:
     """Load and clean the raw files, join them, write three tables.
 
@@ -77,12 +83,10 @@ def prepare_job(spark: SparkSession, inputs: RawInputs, out_dir: str) -> DataFra
     reviews = materialize(
         read_csv_export(spark, inputs.reviews_csv, REVIEWS, strict=True, multi_line=False),
         "reviews")
-    shuttles = read_workbooks(spark, inputs.shuttle_workbooks, SHUTTLES)
 
     sinks.write_table(prepare.preprocess_companies(companies),
                       _path(out_dir, "preprocessed_companies"))
-    sinks.write_table(prepare.preprocess_shuttles(shuttles),
-                      _path(out_dir, "preprocessed_shuttles"))
+    publish_shuttles(spark, inputs.shuttle_workbooks, out_dir)
     model_input = prepare.model_input_table(
         spark.read.parquet(_path(out_dir, "preprocessed_shuttles")),
         spark.read.parquet(_path(out_dir, "preprocessed_companies")),

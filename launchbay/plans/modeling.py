@@ -126,24 +126,22 @@ def feature_variance_check(model_input: DataFrame,
     """Per candidate feature: distinct values, population variance, and
     whether it is constant (at most one distinct value).
 
-    Distinct values are counted by stacking the candidates into
-    ``(feature, value)`` pairs and aggregating those, so the shuffle carries
-    only the distinct pairs of each task, not the rows.
+    The candidates are stacked into ``(feature, value)`` pairs and counted,
+    which reads the rows once; the rest works on the stored counts.
     """
-    spark = model_input.sparkSession
-    as_double = [F.col(c).cast("double") for c in candidates]
     pairs = model_input.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), v.alias("value"))
-        for c, v in zip(candidates, as_double)])))
-    distinct = {r["feature"]: int(r["n"]) for r in
-                pairs.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
-                .groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    variances = model_input.agg(*[F.var_pop(v).alias(c) for c, v in zip(candidates, as_double)])
-    var = variances.first().asDict()
-    rows = [(c, distinct.get(c, 0), var[c], distinct.get(c, 0) <= 1) for c in candidates]
-    return spark.createDataFrame(
-        rows, "feature string, distinct_values bigint, variance double, constant boolean")
-
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in candidates])))
+    counts = materialize(pairs.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows")), "feature-values")
+    known = counts.where("value is not null").groupBy("feature")
+    means = known.agg((F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("mean"))
+    squares = F.sum((F.col("value") - F.col("mean")) ** 2 * F.col("rows"))
+    spread = (counts.join(F.broadcast(means), "feature", "left").groupBy("feature")
+              .agg(F.count(F.lit(1)).alias("distinct_values"),
+                   (squares / F.sum(F.when(F.col("value").isNotNull(), F.col("rows")))).alias("variance")))
+    named = model_input.sparkSession.createDataFrame([(c,) for c in candidates], "feature string")
+    distinct = F.coalesce("distinct_values", F.lit(0).cast("long"))
+    return named.join(F.broadcast(spread), "feature", "left").select(
+        "feature", distinct.alias("distinct_values"), "variance", (distinct <= 1).alias("constant"))
 
 
 def split_balance(split: Split, features: Sequence[str] = FEATURES,

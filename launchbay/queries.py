@@ -9,6 +9,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,14 @@ from launchbay.streaming import jobs as streaming
 
 
 def output_dir(spark: SparkSession, tables_dir: str, query: str) -> str:
-    """Where a query publishes its tables for a given input folder."""
-    return work_dir(spark, "outputs", tables_key(tables_dir), query)
+    """A new folder for the tables that one run of a query publishes, so
+    that earlier results stay readable."""
+    return work_dir(spark, "outputs", tables_key(tables_dir), query, f"{time.time_ns():020d}-{run_id()}")
+
+
+def latest_output(spark: SparkSession, tables_dir: str, query: str) -> str:
+    """The folder of the query's last run."""
+    return sinks.last_folder(spark, work_dir(spark, "outputs", tables_key(tables_dir), query))
 
 
 def _publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -378,8 +386,12 @@ def feature_variance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming ------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, tables_dir: str, query: str) -> tuple[str, str]:
-    """A fresh output folder and checkpoint folder for one run of a stream."""
-    base = work_dir(spark, "streams", tables_key(tables_dir), query, run_id())
+    """The output and checkpoint folders of a stream over an input folder.
+
+    A later call resumes there: it reads the files that have landed since and
+    returns the result over all of them. Files must not change once landed.
+    """
+    base = work_dir(spark, "streams", tables_key(tables_dir), query)
     return base + "/output", base + "/checkpoint"
 
 

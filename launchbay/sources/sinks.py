@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def last_folder(spark: SparkSession, path: str) -> str:
+    """The last folder in ``path`` by name."""
+    fs, hpath = _fs_path(spark, path)
+    return max(found.getPath().toString() for found in fs.listStatus(hpath))
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a fully committed output."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -44,13 +44,14 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 def table_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files of table ``name`` landing in ``folder`` (by
-    default the file ``<name>.parquet``) with the table's declared schema."""
-    reader = (spark.readStream.schema(RAW[name])
-              .option("pathGlobFilter", pattern or f"{name}.parquet"))
+    """Stream the parquet files of table ``name`` landing in ``folder`` with
+    the table's declared schema: those that match ``pattern``, by default
+    ``<name>.parquet``, which may be a file or a folder of files."""
+    reader = spark.readStream.schema(RAW[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Only a pattern, which braces make of any name, may lead to a single file.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern or name + '.parquet'}}}")
 
 
 # --- capacity means -----------------------------------------------------------

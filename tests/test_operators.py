@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from comparing import assert_same_rows
 from launchbay.operators.confusion import confusion_counts, dense_confusion_matrix
 from launchbay.operators.metrics import regression_metrics
-from launchbay.operators.positions import bucket_count, seeded_positions
+from launchbay.operators.positions import seeded_positions
 from launchbay.operators.regression import (
     NonFiniteValueError,
     RankDeficientError,
     fit_least_squares,
     fit_least_squares_iterative,
 )
-from launchbay.operators.sketches import heavy_hitters
+from launchbay.operators.sketches import distinct_and_overlap, heavy_hitters
 from launchbay.operators.skew import hot_key_salts, salted_join
 from launchbay.plans.modeling import split_sizes
 
@@ -87,29 +87,24 @@ def test_positions_are_a_permutation_independent_of_partitioning(spark):
     assert sorted(other.collect()) != got_one
 
 
-def test_bucket_count_grows_with_distinct_rows():
-    assert bucket_count(10, buckets=7, rows_per_bucket=5) == 7
-    assert bucket_count(36, buckets=7, rows_per_bucket=5) == 8
-    assert bucket_count(0, buckets=7, rows_per_bucket=5) == 7
-
-
-def test_positions_with_many_small_buckets(spark):
+def test_positions_do_not_depend_on_the_number_of_buckets(spark):
     rows = [(i % 97, f"t{i % 11}") for i in range(900)] + [(None, "t1")] * 4
     df = spark.createDataFrame(rows, "a long, b string")
-    # 97 * 11 distinct rows at most 3 per bucket: far more than 2 buckets.
-    one, n = _positions(spark, df.coalesce(1), seed=3, buckets=2, rows_per_bucket=3)
-    many, _ = _positions(spark, df.repartition(6), seed=3, buckets=2, rows_per_bucket=3)
-    got_one, got_many = sorted(one.collect()), sorted(many.collect())
+    few, n = seeded_positions(df.coalesce(1), buckets=2)
+    many, _ = seeded_positions(df.repartition(6), buckets=64)
     assert n == len(rows)
-    assert [r["row_id"] for r in got_one] == list(range(n))
-    assert got_one == got_many
-    assert sorted(map(repr, (tuple(r)[1:] for r in got_one))) == sorted(map(repr, rows))
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_no_rows_have_no_positions(spark):
+    out, n = seeded_positions(spark.createDataFrame([], "a long, b string"))
+    assert n == 0 and out.columns == ["row_id", "a", "b"] and out.isEmpty()
 
 
 def test_positions_split_huge_copy_groups(spark):
     rows = [(1, "same")] * 2500 + [(i, "x") for i in range(40)]
     df = spark.createDataFrame(rows, "a long, b string")
-    out, n = _positions(spark, df, seed=3, rows_per_chunk=300)
+    out, n = _positions(spark, df, seed=3, rows_per_piece=300)
     ids = sorted(r["row_id"] for r in out.collect())
     assert n == 2540 and ids == list(range(2540))
     assert out.filter(F.col("b") == "same").count() == 2500
@@ -250,3 +245,10 @@ def test_hot_and_heavy_keys_keep_large_ids(spark):
     assert hot_key_salts(df, "k", rows_per_task=10) == {first: 3, second: 2}
     found = heavy_hitters(df, "k", min_share=0.1, error_share=0.01).collect()
     assert {r["key"]: r["estimate"] for r in found} == {first: 30, second: 20}
+
+
+def test_distinct_estimates_beyond_the_sketch_size(spark):
+    left, right = spark.range(0, 60_000, numPartitions=7), spark.range(30_000, 90_000, numPartitions=5)
+    row = distinct_and_overlap(left.union(left), "id", right, "id", lg_nom_entries=15).first()
+    assert row["distinct"] == pytest.approx(60_000, rel=0.02)
+    assert row["overlap"] == pytest.approx(30_000, rel=0.02)

@@ -78,7 +78,7 @@ def test_seeded_shuffle_is_a_permutation_of_the_model_input(spark, tables):
 def test_fit_matches_least_squares_of_written_training_rows(spark, sf001):
     coefficients = {r["term"]: r["coefficient"]
                     for r in queries.fit_price_regression(spark, sf001).collect()}
-    out = queries.output_dir(spark, sf001, "fit_price_regression")
+    out = queries.latest_output(spark, sf001, "fit_price_regression")
     train = spark.read.parquet(out + "/X_train").join(spark.read.parquet(out + "/y_train"),
                                                       "row_id").collect()
     coef = _lstsq(*_design(train))
@@ -89,7 +89,7 @@ def test_fit_matches_least_squares_of_written_training_rows(spark, sf001):
 
 def test_predictions_and_metrics_follow_from_written_rows(spark, sf001):
     predicted = queries.predict_price(spark, sf001).collect()
-    out = queries.output_dir(spark, sf001, "predict_price")
+    out = queries.latest_output(spark, sf001, "predict_price")
     x_test = {r["row_id"]: r for r in spark.read.parquet(out + "/X_test").collect()}
     n = len(predicted) + spark.read.parquet(out + "/X_train").count()
     train_n, _ = split_sizes(n, 0.2)
@@ -203,6 +203,32 @@ def test_streams_end_where_batch_ends(spark, tables, stream, batch):
                      getattr(queries, batch)(spark, tables).collect())
 
 
+@pytest.mark.parametrize("stream,batch,table,order", [
+    ("stream_capacity_means", "capacity_by_shuttle_type", "shuttles", "id"),
+    ("stream_confusion_counts", "confusion_matrix", "screenings", "received_at"),
+    ("stream_confusion_counts_deduplicated", "confusion_matrix_deduplicated", "screenings", "received_at"),
+    ("stream_model_input", "model_input_frame", "reviews", "shuttle_id"),
+    ("stream_screening_delivery_lag", "screening_delivery_lag", "screenings", "received_at"),
+    ("stream_unparseable_prices", "unparseable_prices", "shuttles", "id"),
+])
+def test_streams_resume_with_the_files_that_landed_since(spark, odd, tmp_path, stream, batch, table, order):
+    folder = str(tmp_path)
+    for name in ("companies", "shuttles"):
+        if name != table:
+            read_table(spark, odd, name).write.parquet(f"{folder}/{name}.parquet")
+    rows = read_table(spark, odd, table)
+    middle = rows.agg(F.percentile_approx(F.col(order), 0.5)).first()[0]
+    early = F.coalesce(F.col(order) <= F.lit(middle), F.lit(False))
+    for part in (early, ~early):
+        rows.where(part).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        result = getattr(queries, stream)(spark, folder)
+    if batch == "unparseable_prices":
+        expected = unparseable_shuttles(read_table(spark, folder, "shuttles"))
+    else:
+        expected = getattr(queries, batch)(spark, folder)
+    assert_same_rows(result.collect(), expected.collect())
+
+
 def test_salted_model_input_stream_matches_batch(spark, tables):
     base = work_dir(spark, "tests", run_id())
     static = queries._static_side(spark, tables, base + "/static")
@@ -277,7 +303,7 @@ def test_price_outliers_match_a_direct_solve(spark, tables):
 
 def test_metrics_by_split_follow_from_written_rows(spark, sf001):
     by_side = {r["split"]: r for r in queries.evaluate_regression_by_split(spark, sf001).collect()}
-    out = queries.output_dir(spark, sf001, "evaluate_regression_by_split")
+    out = queries.latest_output(spark, sf001, "evaluate_regression_by_split")
     coefficients = {r["term"]: r["coefficient"]
                     for r in queries.fit_price_regression(spark, sf001).collect()}
     w = np.array([coefficients["intercept"]] + [coefficients[f] for f in FEATURES])
@@ -305,3 +331,13 @@ def test_delivery_lag_stream_updates_across_batches(spark, tables):
     assert spark.read.parquet(base + "/out").select("batch_id").distinct().count() >= 2
     assert_same_rows(streaming.read_delivery_lag(spark, base + "/out").collect(),
                      queries.screening_delivery_lag(spark, tables).collect())
+
+
+def test_feature_variance_matches_the_rows(spark, tables):
+    report = queries.feature_variance_check(spark, tables).collect()
+    rows = queries.model_input_frame(spark, tables).collect()
+    assert {r["feature"] for r in report} == {*FEATURES, "moon_clearance_complete"}
+    for r in report:
+        values = np.array([float(row[r["feature"]]) for row in rows])
+        assert r["distinct_values"] == len(set(values)) and r["constant"] == (len(set(values)) <= 1)
+        assert r["variance"] == pytest.approx(values.var(), rel=1e-9, abs=1e-12)
