@@ -54,7 +54,11 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,;:!?*$%&#")
-        ids = self._part(stem) + self._part(word[len(stem):])
+        # Other characters before the cut form one piece with those after it.
+        if stem == word or stem and not (stem[-1].isdecimal() or self.letters[ord(stem[-1])] != "\0"):
+            ids = self._part(word)
+        else:
+            ids = self._part(stem) + self._part(word[len(stem):])
         self[word] = ids
         return ids
 

@@ -11,7 +11,7 @@ from launchbay.llm import packing
 
 TEXTS = [None, "", " ", "One", "don't DON'T 'tis l'été", "été 가 İstanbul ΟΔΟΣ straße ſ",
          "a\x1cb c\x85d e", "x<|endoftext|>y", "THE!! of*** a,b.c; 12 3.5%%% 漢字 😀 ...", "word " * 5000,
-         "A" * 3000, "tab\tand\nline\r\n"]
+         "A" * 3000, "tab\tand\nline\r\n", "(see above). \"yes\". the \"end.\", f(x)[1]; 'a1b2'### e\u0301. ⒈. x²!"]
 
 
 @pytest.fixture
