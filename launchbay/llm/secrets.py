@@ -10,6 +10,7 @@ secrets don't.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,7 +21,8 @@ KINDS = ("assign", "access", "hex", "novel")
 #: Compressed bytes that each character of a secret adds at least.
 NOVELTY = 0.68
 AROUND = 200
-BEFORE = 60
+#: Characters between a candidate's start or end and a sensitive word, at most.
+NEAR = 60
 
 #: A text without these, in lower case, has no assignment; and no other secret
 #: but for keys and hex strings without the second line's either.
@@ -66,16 +68,14 @@ def find_spans(text: str, compressor) -> list[tuple[str, int, int]]:
     spans += [("access", *m.span()) for m in _access.finditer(text)]
     spans += [("hex", *m.span()) for m in _hex.finditer(text)]
     taken = sorted(span[1:] for span in spans)
-    judged = -1
-    for word in _sensitive.finditer(text) if any(word in lower for word in SENSITIVE) else ():
-        for m in _candidate.finditer(text, max(word.end(), judged), word.end() + BEFORE + 1):
-            start = m.start()
-            whole = _candidate.match(text, start)
-            judged = end = whole.end()
-            if any(a < end and start < b for a, b in taken):
-                continue
-            if novelty(compressor, text[max(0, start - AROUND):start], whole[0], text[end:end + AROUND]) >= NOVELTY:
-                spans.append(("novel", start, end))
+    words = [m.span() for m in _sensitive.finditer(text)] if any(word in lower for word in SENSITIVE) else []
+    for m in _candidate.finditer(text) if words else ():
+        start, end = m.span()
+        at = bisect_left(words, start - NEAR, key=lambda word: word[1])
+        if at == len(words) or words[at][0] > end + NEAR or any(a < end and start < b for a, b in taken):
+            continue
+        if novelty(compressor, text[max(0, start - AROUND):start], m[0], text[end:end + AROUND]) >= NOVELTY:
+            spans.append(("novel", start, end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

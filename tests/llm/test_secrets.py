@@ -34,3 +34,12 @@ def test_spans(spark):
     assert [tuple(s) for s in rows[302].secrets] == [("novel", novel.index("Zx"), novel.index(" as"))]
     assert rows[303].secrets == []
     assert secrets.scan(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+def test_novel_secrets_on_either_side_of_a_word():
+    key, compressor = "Zx81kQpL0vRt7YwN3sHdU5", secrets._compressor()
+    far = "the private one for the new machine in the second room is "
+    for before, after in (("", " is the private key"), (far, " as given"), ("see ", " " * 60 + "token")):
+        assert secrets.find_spans(before + key + after, compressor) == [("novel", len(before), len(before + key))]
+    for text in (f"{key}{' ' * 61}token", f"token{' ' * 61}{key}", f"see {key} as given"):
+        assert secrets.find_spans(text, compressor) == []
