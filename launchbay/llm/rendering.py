@@ -23,6 +23,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 INVISIBLE = set("head script style template title noscript iframe noembed noframes object audio video canvas svg "
                 "math datalist select textarea".split())
+#: Start tags that leave the head open.
+IN_HEAD = set("html head base basefont bgsound link meta noframes noscript script style template title".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | set("html body div section article aside header footer nav main address form fieldset legend li dt "
                       "dd tr td th thead tbody tfoot caption figcaption details summary center dialog search".split())
@@ -37,9 +39,9 @@ SCOPES = {"table", "td", "th", "caption", "button", "object", "template"}
 
 _markup = re.compile(r"<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:\]\]>|\Z)|[!?][^>]*>?"
                      r"|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>)", re.S)
-_hidden = re.compile(r"(?:^|[\s\"'])hidden(?=[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)"
-                     r"|aria-hidden\s*=\s*[\"']?true", re.I)
-_start = re.compile(r"\sstart\s*=\s*[\"']?(\d{1,9})", re.I)
+_attribute = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_telling = re.compile(r"hidden|style|start", re.I)
+_number = re.compile(r"\s*(\d{1,9})", re.A)
 _space = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -57,6 +59,28 @@ class Element:
     parts: list = field(default_factory=list)  # text, None for a line break, Block, or a row's cells
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """Values by lower-case name; of repeated names, the first counts."""
+    found: dict[str, str] = {}
+    if _telling.search(text):
+        for name, *values in _attribute.findall(text):
+            found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether the element's own attributes keep it off the screen. An inline
+    display style outweighs the hidden attribute, as in browsers."""
+    style: dict[str, str] = {}
+    for declaration in attributes.get("style", "").lower().split(";"):
+        name, _, value = declaration.partition(":")
+        if value.strip() and ("!" in value or "!" not in style.get(name.strip(), "")):
+            style[name.strip()] = value.strip()
+    value = lambda name: style.get(name, "").partition("!")[0].strip()
+    return (value("display") == "none" or value("visibility") in ("hidden", "collapse")
+            or "hidden" in attributes and not value("display"))
+
+
 def _lines(parts: list) -> list[str]:
     """Lay out inline text and blocks below each other."""
     lines: list[str] = []
@@ -158,13 +182,15 @@ def render(html: str) -> str:
         found = _markup.search(html, at)
         text = html[at:found.start() if found else len(html)]
         if text:
+            if stack[-1].tag == "head" and not text.isspace():
+                close_through({"head"}, set())
             stack[-1].parts.append(unescape(text) if "&" in text else text)
         if not found:
             break
         at = found.end()
         if not found[2]:
             continue
-        tag, attributes = found[2].lower(), found[3]
+        tag = found[2].lower()
         if found[1]:
             if tag == "br":
                 stack[-1].parts.append(None)
@@ -172,6 +198,8 @@ def render(html: str) -> str:
                 close_through({tag}, SCOPES - {tag, "table"} if tag in ROWS | GROUPS | {"table"} else SCOPES - {tag},
                               innermost=True)
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            close_through({"head"}, set())
         if tag in IMPLIED:
             close_through(*IMPLIED[tag])
         if tag in PARAGRAPH_ENDS:
@@ -181,8 +209,9 @@ def render(html: str) -> str:
         elif tag == "hr":
             stack[-1].parts.append(Block(["---"], True))
         elif tag not in VOID:
-            start = _start.search(attributes) if tag == "ol" else None
-            stack.append(Element(tag, bool(attributes) and bool(_hidden.search(attributes)), int(start[1]) if start else 1))
+            attributes = _attributes(found[3])
+            start = _number.match(attributes.get("start", "")) if tag == "ol" else None
+            stack.append(Element(tag, bool(attributes) and _is_hidden(attributes), int(start[1]) if start else 1))
             if tag in ("ul", "ol"):
                 lists.append(stack[-1])
             opened[tag] += 1

@@ -15,6 +15,11 @@ PAGES = {
     "<dl><dt>t<dd>d</dl><blockquote>q</blockquote>": "t\n  d\n\n  q",
     "a <!-- b > c --> d<hr>e </nothing> f <": "a d\n\n---\n\ne f <",
     "<table><tr><td>a<table><tr><td>b<td>c</table><td>d</table>": "a b  c  d",
+    "<!doctype html><html><head><meta charset=utf-8><title>t</title><p>a<p>b": "a\n\nb",
+    "<head><noscript><img src=x><div>n</div></noscript><title>t</title>\n text": "text",
+    "<p title='Find hidden gems'>a</p><nav class='nav hidden md:block'>b</nav><i aria-hidden=true>c</i>": "a\n\nb\nc",
+    "<p title='style=\"display:none\"'>a<b HIDDEN=''>b</b><b style='color:red; Visibility : hidden'>c</b>": "a",
+    "<b style='--display:none'>a</b><b hidden style='display:block'>b</b><b class=x hidden>c</b>": "ab",
     "": "", "  \n ": "", "<p": "<p",
 }
 
