@@ -3,7 +3,9 @@
 Two generative models of hashed words and word pairs are fitted: one on the
 labelled good documents, one on all of them. A document's importance weight
 is the ratio of the two probabilities for 100 features like its own, so that
-long documents weigh no more or less than short ones. Gumbel noise on the
+long documents weigh no more or less than short ones. Words and pairs that
+labels tie to toxic documents lower the weight by the worst passage alone, so
+that the length of the rest doesn't matter. Gumbel noise on the
 logarithms makes taking the k largest the same as drawing k documents by
 weight, without replacement.
 """
@@ -28,6 +30,13 @@ PRIOR = 20
 #: Documents that all text makes e^15 times likelier than good text does are
 #: not counted into the number drawn.
 LEAST_LOG_WEIGHT = -15.0
+#: Many, so that a toxic word seldom shares its bucket with an ordinary one.
+TOXIC_BUCKETS = 1 << 21
+#: The likelihood ratio statistic from which a feature counts as toxic; chance
+#: gives one in some ten million features as much.
+SIGNIFICANT = 30.0
+#: Tokens of a passage, and how often its log ratio is taken off the weight.
+PASSAGE, TOXIC_STRENGTH = 30, 5.0
 CACHED_TOKENS = 200_000
 REPEATED = 1
 
@@ -41,7 +50,7 @@ class _Hashes(dict):
 
 
 def features(text: str | None, hashes: dict[str, int]) -> np.ndarray:
-    """The buckets of a text's tokens and of its pairs of neighbours. Case
+    """24-bit hashes of a text's tokens, then of its pairs of neighbours. Case
     counts, and a token right after itself is read as a repetition."""
     if len(hashes) > CACHED_TOKENS:
         hashes.clear()
@@ -49,14 +58,14 @@ def features(text: str | None, hashes: dict[str, int]) -> np.ndarray:
     words[1:][words[1:] == words[:-1]] = REPEATED
     pairs = words[:-1] * np.uint64(0x100000001B3) + words[1:]
     mixed = np.concatenate([words, pairs]) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(40)).astype(np.int64) % BUCKETS
+    return (mixed >> np.uint64(40)).astype(np.int64)
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes, all_text, good = _Hashes(), np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for batch in batches:
         for text, is_good in zip(batch["text"], batch["good"]):
-            counts = np.bincount(features(text, hashes), minlength=BUCKETS)
+            counts = np.bincount(features(text, hashes) % BUCKETS, minlength=BUCKETS)
             all_text += counts
             if is_good:
                 good += counts
@@ -82,15 +91,65 @@ def fit(docs: DataFrame, good_ids: DataFrame, id_column: str = "doc_id", text_co
     return np.log((counts[0] + PRIOR) / (expected + PRIOR))
 
 
-def log_weight(text: Column, ratios: np.ndarray) -> Column:
+def _count_toxic(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hashes, counts = _Hashes(), np.zeros((2, TOXIC_BUCKETS), np.int32)
+    for batch in batches:
+        for text, is_toxic in zip(batch["text"], batch["toxic"]):
+            counts[int(is_toxic), np.unique(features(text, hashes) % TOXIC_BUCKETS)] += 1
+    seen = np.flatnonzero(counts.any(axis=0))
+    yield pd.DataFrame({"bucket": seen, "other": counts[0, seen], "toxic": counts[1, seen]})
+
+
+def fit_toxic(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> pd.Series:
+    """The log ratio of toxic to other labelled documents with a feature, by
+    bucket, for those that are significantly more frequent in toxic ones.
+
+    ``labels(id, toxic)`` has each labelled document once.
+    """
+    marked = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+              .join(broadcast_below(labels), "id").select("text", "toxic"))
+    totals = {row["toxic"]: row["count"] for row in marked.groupBy("toxic").count().collect()}
+    toxic_docs, other_docs = totals.get(True, 0), totals.get(False, 0)
+    if not toxic_docs or not other_docs:
+        return pd.Series(dtype=float)
+    share = toxic_docs / (toxic_docs + other_docs)
+    toxic, both = F.col("toxic"), F.col("toxic") + F.col("other")
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+    statistic = 2 * (part(toxic, both * share) + part(F.col("other"), both * (1 - share)))
+    found = (marked.mapInPandas(_count_toxic, "bucket int, other int, toxic int").groupBy("bucket")
+             .agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
+             .where((toxic > both * share) & (statistic >= SIGNIFICANT))).toPandas()
+    ratios = np.log((found["toxic"] + 0.5) / toxic_docs) - np.log((found["other"] + 0.5) / other_docs)
+    return pd.Series(ratios.to_numpy(float), found["bucket"].to_numpy(int))
+
+
+def _worst_passage(ratios: np.ndarray) -> float:
+    """The largest sum within a passage, from the ratios of ``features``."""
+    if not ratios.any():
+        return 0.0
+    tokens = (len(ratios) + 1) // 2
+    own = ratios[:tokens].copy()
+    own[1:] += ratios[tokens:]
+    sums = np.concatenate([[0.0], np.cumsum(own)])
+    length = min(PASSAGE, tokens)
+    return float((sums[length:] - sums[:-length]).max())
+
+
+def log_weight(text: Column, ratios: np.ndarray, toxic: pd.Series) -> Column:
     """The logarithm of a text's importance weight; 0 without tokens."""
 
     @F.pandas_udf("double")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = _Hashes()
+        hashes, toxic_ratios = _Hashes(), np.zeros(TOXIC_BUCKETS)
+        toxic_ratios[toxic.index.to_numpy(int)] = toxic
+
+        def weight(text: str | None) -> float:
+            own = features(text, hashes)
+            likeness = 100 * float(ratios[own % BUCKETS].sum()) / (len(own) + PRIOR)
+            return likeness - TOXIC_STRENGTH * _worst_passage(toxic_ratios[own % TOXIC_BUCKETS])
+
         for batch in batches:
-            own = [ratios[features(text, hashes)] for text in batch]
-            yield pd.Series([100 * float(x.sum()) / (len(x) + PRIOR) for x in own], dtype=float)
+            yield pd.Series([weight(text) for text in batch], dtype=float)
 
     return weigh(text)
 
@@ -132,7 +191,8 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
     Good text is what ``labels(doc_id, quality, toxic)`` calls quality 1 and
     not toxic, in every row of that id. ``k`` defaults to the number of
     documents with a log weight of -15 or more, which leaves out text unlike
-    any good text. Equal rows have equal keys, and all that tie for the last
+    any good text and toxic text. Documents are toxic that any row of their id
+    calls so. Equal rows have equal keys, and all that tie for the last
     place are kept. Null texts weigh as much as empty ones. Without labels,
     all documents weigh the same.
     """
@@ -140,8 +200,11 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
         F.min(F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))).alias("good"))
         .where("good and id is not null").select("id"), "good-documents")
     ratios = fit(docs, good, id_column, text_column)
+    known = materialize(labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").alias("id"))
+                        .agg(F.max(F.col("toxic") == 1).alias("toxic")), "toxic-labels")
+    toxic = fit_toxic(docs, known, id_column, text_column)
     text = F.col(text_column)
-    weighed = docs.select(F.struct("*").alias("rec"), log_weight(text, ratios).alias("log_weight"),
+    weighed = docs.select(F.struct("*").alias("rec"), log_weight(text, ratios, toxic).alias("log_weight"),
                           gumbel(seed, F.col(id_column), text).alias("noise"))
     keyed = weighed.select("rec", "log_weight", (F.col("log_weight") + F.col("noise")).alias("key"))
     # Weights depend on a row's values alone, so they are the same when the

@@ -53,3 +53,21 @@ def test_k_is_exact_and_missing_tables_are_defined(spark):
     assert quality.resample(frame, none, k=0).where("kept").isEmpty()
     assert quality.resample(frame, none).where("log_weight = 0 and kept").count() == len(docs)
     assert quality.resample(frame.limit(0), labelled).isEmpty()
+
+
+def test_held_out_toxic_text_is_rejected_however_long(spark):
+    # Made-up insults in made-up text.
+    rng = random.Random(5)
+    docs, labels = [], []
+    for i in range(600):
+        text = [f"word{rng.randrange(300)}" for _ in range(rng.choice([40, 2000]))]
+        if i % 7 == 0:
+            for insult in rng.sample(["grobnik", "snarfle", "blortface"], 2):
+                text.insert(rng.randrange(len(text)), insult)
+        docs.append((i, " ".join(text)))
+        if i % 3:
+            labels.append((i, 1, int(i % 7 == 0)))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    rows = quality.resample(frame, spark.createDataFrame(labels, LABELS)).collect()
+    held_out = [r for r in rows if r.rec.doc_id % 3 == 0]
+    assert all(r.kept == (r.rec.doc_id % 7 != 0) for r in held_out)
