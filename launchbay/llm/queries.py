@@ -15,8 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchbay.llm import (decontaminate, language, licenses, lines, packing, quality, rendering, secrets, simhash,
-                           vectors)
+from launchbay.llm import (decontaminate, filters, language, licenses, lines, manifest, packing, quality, rendering,
+                           secrets, simhash, token_files, vectors)
+from launchbay.session import run_id, tables_key, work_dir
 from launchbay.sources.tables import read_table
 
 
@@ -93,3 +94,34 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (docs.select("doc_id", F.coalesce(part == 1, F.lit(False)).alias("held_out"),
                         language.identify(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at every step of
+    all 120 orders of applying them."""
+    return filters.audit(*[read_table(spark, tables_dir, t) for t in ("documents", "labels")])
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Each document's place, length and a checksum of its token ids, read
+    back from the token files that this writes. The tokenizer is
+    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names, unless given."""
+    path = work_dir(spark, "outputs", tables_key(tables_dir), "token-files", run_id())
+    docs = read_table(spark, tables_dir, "documents")
+    token_files.write(docs, path, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_files.read(spark, path, docs.schema["doc_id"].dataType.simpleString()).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's Merkle proof, tried on the document as a careless copy
+    would hold it: half of them, by a checksum of their ids, without their
+    line feeds. ``verified`` tells which still lead to the dataset's root."""
+    docs = read_table(spark, tables_dir, "documents")
+    values = lambda text: manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    stripped = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    copied = docs.withColumn("copy", F.when(stripped, values(F.replace("text", F.lit("\n"), F.lit("")))))
+    proofs = manifest.prove(copied, "source", "doc_id", values(F.col("text")), keep=("copy",))
+    folded = proofs.withColumn("folded_root", manifest.fold(F.coalesce("kept.copy", "leaf"), F.col("path")))
+    return folded.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
