@@ -120,6 +120,56 @@ def solve(stats: dict, features: Sequence[str]) -> tuple[float, dict[str, float]
     return intercept, {f: float(w[i]) for i, f in enumerate(features)}
 
 
+@dataclass
+class CentredSums:
+    """Rows, sums and sums of products of ``columns``, less ``centre``.
+
+    Sums of separate sets of rows add up to those of all of them, so that many
+    models can be fitted on many unions of the sets without reading them again.
+    """
+    columns: tuple[str, ...]
+    centre: np.ndarray
+    rows: int
+    sums: np.ndarray
+    products: np.ndarray
+
+    def __add__(self, other: CentredSums) -> CentredSums:
+        return CentredSums(self.columns, self.centre, self.rows + other.rows, self.sums + other.sums,
+                           self.products + other.products)
+
+    def fit(self, features: Sequence[str], label: str) -> LinearModel:
+        """The least-squares model of ``label``; raises as ``fit_least_squares``."""
+        at = [self.columns.index(c) for c in [*features, label]]
+        shift = self.sums[at] / max(self.rows, 1)
+        cov = self.products[np.ix_(at, at)] / max(self.rows, 1) - np.outer(shift, shift)
+        means = self.centre[at] + shift
+        # Rounding leaves constant columns a spread far below their values.
+        cov[np.diag_indices(len(at))] *= ~(np.diag(cov) <= (1e-12 * means) ** 2)
+        stats = {"n": self.rows, "my": means[-1]}
+        for i in range(len(features)):
+            stats |= {f"m{i}": means[i], f"cy{i}": cov[i, -1]} | {f"c{i}_{j}": cov[i, j] for j in range(i, len(features))}
+        intercept, weights = solve(stats, features)
+        return LinearModel(intercept, weights, tuple(features), self.rows)
+
+
+def centred_sums(df: DataFrame, group: str, columns: Sequence[str]) -> dict:
+    """``CentredSums`` of each group of ``df``, which should be stored, since
+    the means of all rows are computed first. There should be few groups."""
+    x = [F.col(c).cast("double") for c in columns]
+    means = df.agg(*[F.avg(c) for c in x]).first()
+    centre = np.array([0.0 if m is None else m for m in means])
+    x = [c - F.lit(float(m)) for c, m in zip(x, centre)]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i, len(x))]
+    found = {}
+    for row in df.groupBy(group).agg(F.count("*"), *[F.sum(c) for c in x], *[F.sum(x[i] * x[j]) for i, j in pairs]).collect():
+        key, rows, values = row[0], row[1], np.array(row[2:], float)
+        products = np.empty((len(x), len(x)))
+        for (i, j), value in zip(pairs, values[len(x):]):
+            products[i, j] = products[j, i] = value
+        found[key] = CentredSums(tuple(columns), centre, rows, values[:len(x)], products)
+    return found
+
+
 def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Exact least-squares fit with intercept and no penalty."""
     stats = moments(df, features, label)

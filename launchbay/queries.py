@@ -18,7 +18,7 @@ from launchbay.functions.cleaning import clean_money
 from launchbay.functions.features import feature_columns
 from launchbay.operators.regression import fit_least_squares_iterative
 from launchbay.operators.skew import hot_key_salts
-from launchbay.plans import audits, modeling, prepare, reports
+from launchbay.plans import audits, feature_choice, modeling, prepare, reports, suggestions
 from launchbay.schemas import FEATURES, LABEL, OUTLIER_MULTIPLE, SEED, TEST_SIZE
 from launchbay.session import materialize, run_id, tables_key, work_dir
 from launchbay.sources import sinks
@@ -172,13 +172,14 @@ def join_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_input_frame(spark: SparkSession, tables_dir: str,
-                      keep_shuttle_id: bool = False) -> DataFrame:
+                      keep_shuttle_id: bool = False, export: str = "") -> DataFrame:
     """The model input table as a lazy DataFrame over the raw tables
-    (with the shuttle id first when ``keep_shuttle_id``)."""
-    shuttles = prepare.preprocess_shuttles(read_table(spark, tables_dir, "shuttles"))
-    companies = prepare.preprocess_companies(read_table(spark, tables_dir, "companies"))
-    return prepare.model_input_table(shuttles, companies, read_table(spark, tables_dir, "reviews"),
-                                     keep_shuttle_id=keep_shuttle_id)
+    (with the shuttle id first when ``keep_shuttle_id``). With ``_next`` as
+    ``export`` it is that of the next export."""
+    companies, shuttles, reviews = [
+        read_table(spark, tables_dir, name + export) for name in ("companies", "shuttles", "reviews")]
+    return prepare.model_input_table(prepare.preprocess_shuttles(shuttles), prepare.preprocess_companies(companies),
+                                     reviews, keep_shuttle_id=keep_shuttle_id)
 
 
 def model_input_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,6 +189,13 @@ def model_input_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, model_input_frame(spark, tables_dir), path)
 
 
+def model_input_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company, model input rows of this export and of the next one, and
+    the rows that the next one adds and removes."""
+    changes = audits.model_input_changes(*[model_input_frame(spark, tables_dir, export=e) for e in ("", "_next")])
+    return changes.withColumnsRenamed({"rows_added": "added", "rows_removed": "removed"})
+
+
 # --- reports --------------------------------------------------------------
 
 def capacity_by_shuttle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,6 +391,20 @@ def feature_variance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.feature_variance_check(model_input_frame(spark, tables_dir))
 
 
+def compare_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price model's quality on companies it was not fitted on, with each
+    feature left out or another column added."""
+    return feature_choice.compare_features(model_input_frame(spark, tables_dir))
+
+
+def suggest_missing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A price from the all-rows model for every shuttle id that is listed
+    without a readable one."""
+    model = modeling.fit_price_model(modeling.assemble_features(model_input_frame(spark, tables_dir)))
+    shuttles, reviews, companies = [read_table(spark, tables_dir, t) for t in ("shuttles", "reviews", "companies")]
+    return suggestions.suggest_missing_prices(shuttles, reviews, companies, model)
+
+
 # --- streaming ------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, tables_dir: str, query: str) -> tuple[str, str]:

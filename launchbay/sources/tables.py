@@ -18,8 +18,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     pushes filters into the Parquet scan.
     """
     reader = spark.read
-    if name in RAW:
-        reader = reader.schema(RAW[name])
+    # The next export of a table has its schema.
+    if schema := RAW.get(name.removesuffix("_next")):
+        reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
 
 
