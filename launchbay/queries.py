@@ -18,7 +18,7 @@ from launchbay.functions.cleaning import clean_money
 from launchbay.functions.features import feature_columns
 from launchbay.operators.regression import fit_least_squares_iterative
 from launchbay.operators.skew import hot_key_salts
-from launchbay.plans import audits, feature_choice, modeling, prepare, reports, suggestions
+from launchbay.plans import audits, feature_choice, jobs, modeling, prepare, reports, suggestions
 from launchbay.schemas import FEATURES, LABEL, OUTLIER_MULTIPLE, SEED, TEST_SIZE
 from launchbay.session import materialize, run_id, tables_key, work_dir
 from launchbay.sources import sinks
@@ -405,6 +405,14 @@ def suggest_missing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggestions.suggest_missing_prices(shuttles, reviews, companies, model)
 
 
+def refit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price models of this export and of the next one, scored on companies
+    that neither has seen; publishes the better one."""
+    exports = [jobs.Export(*[read_table(spark, tables_dir, name + export) for name in ("companies", "shuttles", "reviews")])
+               for export in ("", "_next")]
+    return jobs.refit_job(spark, *exports, work_dir(spark, "jobs", tables_key(tables_dir), "refit_job"))
+
+
 # --- streaming ------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, tables_dir: str, query: str) -> tuple[str, str]:
