@@ -63,6 +63,13 @@ class LinearModel:
         return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def stored_model(coefficients: DataFrame) -> LinearModel:
+    """The model whose ``coefficients`` were written."""
+    weights = {row["term"]: row["coefficient"] for row in coefficients.collect()}
+    intercept = weights.pop("intercept")
+    return LinearModel(intercept, weights, tuple(weights), rows=0)
+
+
 def moments(df: DataFrame, features: Sequence[str], label: str) -> dict:
     """Row count, means and population covariances in one aggregation.
 

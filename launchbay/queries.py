@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from launchbay.functions.cleaning import clean_money
 from launchbay.functions.features import feature_columns
-from launchbay.operators.regression import fit_least_squares_iterative
+from launchbay.operators.regression import fit_least_squares_iterative, stored_model
 from launchbay.operators.skew import hot_key_salts
 from launchbay.plans import audits, feature_choice, jobs, modeling, prepare, reports, suggestions
 from launchbay.schemas import FEATURES, LABEL, OUTLIER_MULTIPLE, SEED, TEST_SIZE
@@ -486,7 +486,10 @@ def stream_price_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arriving reviews turned into model input rows and scored by the
     all-rows price model."""
     out, checkpoint = _stream_dirs(spark, tables_dir, "stream_price_scoring")
-    _, model = _all_rows_model(spark, tables_dir)
+    # A later call scores new reviews with the model of the first one.
+    if not sinks.is_finished(spark, out + "_model"):
+        sinks.write_table(_all_rows_model(spark, tables_dir)[1].coefficients(spark), out + "_model")
+    model = stored_model(spark.read.parquet(out + "_model"))
     static = _static_side(spark, tables_dir, out + "_static")
     rows = streaming.model_input_updates(
         streaming.table_stream(spark, tables_dir, "reviews"), static,

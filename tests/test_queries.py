@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from comparing import assert_same_rows
 from launchbay import queries
+from launchbay.operators.regression import stored_model
 from launchbay.plans.audits import unparseable_shuttles
 from launchbay.plans.modeling import split_sizes
 from launchbay.schemas import FEATURES
@@ -255,6 +256,20 @@ def test_price_stream_matches_batch_scoring(spark, tables):
     assert_same_rows(streamed, batch)
 
 
+def test_late_reviews_are_scored_by_the_first_model(spark, odd, tmp_path):
+    folder = str(tmp_path)
+    for name in ("companies", "shuttles"):
+        read_table(spark, odd, name).write.parquet(f"{folder}/{name}.parquet")
+    reviews, late = read_table(spark, odd, "reviews"), F.col("number_of_reviews") % 2 == 0
+    reviews.where(~late).write.parquet(f"{folder}/reviews.parquet")
+    first = queries.fit_price_regression_all_rows(spark, folder)
+    model = stored_model(first)
+    queries.stream_price_scoring(spark, folder)
+    reviews.where(late).write.mode("append").parquet(f"{folder}/reviews.parquet")
+    expected = queries.model_input_frame(spark, folder).select("company_id", "shuttle_type", "price", model.prediction())
+    assert_same_rows(queries.stream_price_scoring(spark, folder).collect(), expected.collect())
+
+
 def test_quarantine_stream_matches_batch(spark, tables):
     streamed = queries.stream_unparseable_prices(spark, tables).collect()
     shuttles = read_table(spark, tables, "shuttles")
