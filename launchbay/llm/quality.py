@@ -27,9 +27,9 @@ BUCKETS = 1 << 13
 #: Features of weight zero that each bucket and each document has besides its
 #: own, so that little text decides little.
 PRIOR = 20
-#: Documents that all text makes e^15 times likelier than good text does are
-#: not counted into the number drawn.
-LEAST_LOG_WEIGHT = -15.0
+#: A document that all text makes e^15 times likelier than good text does has
+#: even odds of being drawn.
+EVEN_LOG_WEIGHT = -15.0
 #: Many, so that a toxic word seldom shares its bucket with an ordinary one.
 TOXIC_BUCKETS = 1 << 21
 #: The likelihood ratio statistic from which a feature counts as toxic; chance
@@ -183,19 +183,8 @@ def kth_largest(keys: DataFrame, k: int) -> float:
     return low
 
 
-def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0, id_column: str = "doc_id",
-             text_column: str = "text") -> DataFrame:
-    """Every row of ``docs`` as ``rec``, with ``log_weight``, ``key`` (that
-    with Gumbel noise) and ``kept``: whether its key is among the k largest.
-
-    Good text is what ``labels(doc_id, quality, toxic)`` calls quality 1 and
-    not toxic, in every row of that id. ``k`` defaults to the number of
-    documents with a log weight of -15 or more, which leaves out text unlike
-    any good text and toxic text. Documents are toxic that any row of their id
-    calls so. Equal rows have equal keys, and all that tie for the last
-    place are kept. Null texts weigh as much as empty ones. Without labels,
-    all documents weigh the same.
-    """
+def _weighed(docs: DataFrame, labels: DataFrame, seed: int, id_column: str, text_column: str) -> DataFrame:
+    """``docs`` as ``rec`` with ``log_weight`` and ``key``."""
     good = materialize(labels.groupBy(F.col("doc_id").alias("id")).agg(
         F.min(F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))).alias("good"))
         .where("good and id is not null").select("id"), "good-documents")
@@ -206,13 +195,43 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
     text = F.col(text_column)
     weighed = docs.select(F.struct("*").alias("rec"), log_weight(text, ratios, toxic).alias("log_weight"),
                           gumbel(seed, F.col(id_column), text).alias("noise"))
-    keyed = weighed.select("rec", "log_weight", (F.col("log_weight") + F.col("noise")).alias("key"))
-    # Weights depend on a row's values alone, so they are the same when the
-    # result is read; storing them alone takes far less room than the texts.
-    keys = materialize(keyed.select("log_weight", "key"), "weights")
+    return weighed.select("rec", "log_weight", (F.col("log_weight") + F.col("noise")).alias("key"))
+
+
+def _kept(keys: DataFrame, k: int | None) -> Column:
+    """Whether a key is among the k largest of the stored ``keys``."""
     if k is None:
-        k = keys.where(F.col("log_weight") >= LEAST_LOG_WEIGHT).count()
+        odds = F.exp(F.least(F.col("log_weight") - EVEN_LOG_WEIGHT, F.lit(40.0)))
+        k = round(keys.agg(F.sum(odds / (odds + 1))).first()[0] or 0)
     if k >= keys.count():
-        return keyed.withColumn("kept", F.lit(True))
-    cut = kth_largest(keys, k) if k > 0 else float("inf")
-    return keyed.withColumn("kept", F.col("key") >= cut)
+        return F.lit(True)
+    return F.col("key") >= (kth_largest(keys, k) if k > 0 else float("inf"))
+
+
+def sample_ids(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0, id_column: str = "doc_id",
+               text_column: str = "text") -> DataFrame:
+    """As ``resample``, with the document's id alone in place of ``rec``. Each
+    text is weighed once."""
+    keys = materialize(_weighed(docs.select(id_column, text_column), labels, seed, id_column, text_column)
+                       .select(F.col(f"rec.`{id_column}`").alias(id_column), "log_weight", "key"), "weights")
+    return keys.withColumn("kept", _kept(keys, k))
+
+
+def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0, id_column: str = "doc_id",
+             text_column: str = "text") -> DataFrame:
+    """Every row of ``docs`` as ``rec``, with ``log_weight``, ``key`` (that
+    with Gumbel noise) and ``kept``: whether its key is among the k largest.
+
+    Good text is what ``labels(doc_id, quality, toxic)`` calls quality 1 and
+    not toxic, in every row of that id. ``k`` defaults to the number that would
+    be kept on average if each document were drawn alone, with even odds at a
+    log weight of -15. Clean text lies far above and stays; text unlike any
+    good text and toxic text go; between them, chance decides by weight.
+    Documents are toxic that any row of their id calls so. Equal rows have
+    equal keys, and all that tie for the last place are kept. Null texts weigh
+    as much as empty ones. Without labels, all documents weigh the same.
+    """
+    keyed = _weighed(docs, labels, seed, id_column, text_column)
+    # Weights depend on a row's values alone, so they are the same when the
+    # result is read; storing them alone takes far less room than the texts.
+    return keyed.withColumn("kept", _kept(materialize(keyed.select("log_weight", "key"), "weights"), k))

@@ -56,7 +56,7 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's importance weight towards labelled good text, and
     whether resampling keeps it."""
     docs, labels = [read_table(spark, tables_dir, t) for t in ("documents", "labels")]
-    return quality.resample(docs.select("doc_id", "text"), labels).select("rec.doc_id", "log_weight", "key", "kept")
+    return quality.sample_ids(docs, labels)
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,6 +45,22 @@ def test_held_out_junk_is_rejected_and_good_text_kept(spark):
     assert all(r.kept and r.log_weight == 0 for r in rows if not r.rec.text)
 
 
+def test_chance_decides_between_good_text_and_junk(spark):
+    docs, labels = corpus()
+    rng = random.Random(3)
+    for i in range(300):
+        words = [f"word{rng.randrange(150)}" for _ in range(60)]
+        docs.append((1000 + i, " ".join([w + "###" if n < i // 5 else w for n, w in enumerate(words)]), 1.0, ""))
+    frame, labelled = spark.createDataFrame(docs, "doc_id long, text string, key double, rec string"), spark.createDataFrame(labels, LABELS)
+    draws = [{r.doc_id: r for r in quality.sample_ids(frame, labelled, seed=seed).collect()} for seed in (1, 2)]
+    kept = [{i for i, r in draw.items() if r.kept} for draw in draws]
+    assert len(kept[0]) == len(kept[1]) and kept[0] != kept[1]
+    changed = kept[0] ^ kept[1]
+    assert all(abs(draws[0][i].log_weight + 15) < 15 for i in changed)
+    whole = quality.resample(frame, labelled, seed=1).where("kept").select("rec.doc_id").collect()
+    assert {r.doc_id for r in whole} == kept[0]
+
+
 def test_k_is_exact_and_missing_tables_are_defined(spark):
     docs, labels = corpus()
     frame = spark.createDataFrame(docs, "doc_id long, text string, key double, rec string")
