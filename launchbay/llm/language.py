@@ -25,6 +25,8 @@ BUCKETS = 1 << 14
 TRAINING_TEXTS = 20_000
 SWITCH_PRICE = 12.0
 CACHED_WORDS = 200_000
+#: Texts are decoded side by side up to so many characters, or one alone.
+MOST_CHARACTERS = 1_000_000
 UNKNOWN = "und"
 
 #: First code points of Unicode's script ranges. Code points below the first,
@@ -35,7 +37,25 @@ SCRIPTS = {0x0: "Latin", 0x370: "Greek", 0x400: "Cyrillic", 0x530: "Armenian", 0
            0x3400: "Han", 0xA000: "other", 0xAC00: "Hangul", 0xD7B0: "other"}
 _starts = np.array(sorted(SCRIPTS))
 _script_numbers = {name: i for i, name in enumerate(sorted(set(SCRIPTS.values())))}
-_words = re.compile(r"[^\W\d_]+")
+class _LetterRuns:
+    """Runs of letters. Python's pattern for them takes in numbers such as
+    "½" and "①" too, which are no letters; runs that hold any are cut there."""
+    _runs = re.compile(r"[^\W\d_]+")
+
+    def finditer(self, text: str):
+        for run in self._runs.finditer(text):
+            if run[0].isalpha():
+                yield run.span()
+            else:
+                letters = "".join(c if c.isalpha() else " " for c in run[0])
+                yield from ((run.start() + a, run.start() + b) for a, b in map(re.Match.span, re.finditer(r"\S+", letters)))
+
+    def findall(self, text: str) -> list[str]:
+        runs = self._runs.findall(text)
+        return runs if all(map(str.isalpha, runs)) else [text[a:b] for a, b in self.finditer(text)]
+
+
+_words = _LetterRuns()
 
 
 @cache
@@ -161,7 +181,7 @@ def label_texts(texts: list[str | None], scores: _Scores, price: float = SWITCH_
         edges = np.flatnonzero(np.diff(own)) + 1
         spans = []
         if len(edges):
-            places = [m.span() for m in _words.finditer(texts[i])]
+            places = list(_words.finditer(texts[i]))
             for a, b in zip([0, *edges], [*edges, length]):
                 spans.append((places[a][0], places[b - 1][1], languages[own[a]]))
         else:
@@ -171,6 +191,19 @@ def label_texts(texts: list[str | None], scores: _Scores, price: float = SWITCH_
     return results
 
 
+def _slices(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """``texts`` in order, in lists of a bounded number of characters."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text or "") > MOST_CHARACTERS:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text or "")
+    if part:
+        yield part
+
+
 def identify(text: Column, model: Model) -> Column:
     """A struct: ``lang``, ``score`` (the share of letters in that language)
     and ``spans`` (``start``, ``end`` and ``lang`` of each run of words in one
@@ -185,7 +218,7 @@ def identify(text: Column, model: Model) -> Column:
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = _Scores(model)
         for batch in batches:
-            found = label_texts(list(batch), scores)
+            found = [label for part in _slices(list(batch)) for label in label_texts(part, scores)]
             yield pd.DataFrame({"lang": [f[0] for f in found], "score": [f[1] for f in found],
                                 "spans": [[{"start": a, "end": b, "lang": x} for a, b, x in f[2]] for f in found]})
 

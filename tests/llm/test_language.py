@@ -47,6 +47,19 @@ def test_held_out_texts_and_spans(spark):
     assert all(tuple(r.found) == ("und", 0.0, []) for r in rows[-4:-1])
 
 
+def test_numbers_are_no_letters_and_long_texts_are_decoded(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_CHARACTERS", 5000)
+    rng = random.Random(4)
+    known = spark.createDataFrame([(sentence(rng, lang), lang) for lang in SYLLABLES for _ in range(40)], "text string, lang string")
+    model = language.fit(known)
+    texts = ["½", "² ① ③", sentence(rng, "bb", 3000), "½" + sentence(rng, "aa") + "²", sentence(rng, "bb", 3000)]
+    frame = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "i int, text string, lang string").coalesce(1)
+    found = {r.i: r.found for r in frame.select("i", language.identify(F.col("text"), model).alias("found")).collect()}
+    assert [found[i].lang for i in range(5)] == ["und", "und", "bb", "aa", "bb"]
+    assert (found[3].spans[0].start, found[3].spans[0].end) == (1, len(texts[3]) - 1)
+    assert frame.limit(0).select(language.identify(F.col("text"), model)).isEmpty()
+
+
 def test_nothing_to_learn_from(spark):
     model = language.fit(spark.createDataFrame([], "text string, lang string"))
     frame = spark.createDataFrame([("some words",)], "text string")
