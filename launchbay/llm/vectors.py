@@ -8,6 +8,7 @@ other's nearest ones. Copies of a vector are compared once, for all of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations, product
 
 import numpy as np
@@ -79,20 +80,39 @@ def _hash_vectors(batches):
             yield same.assign(buckets=list(keys.reshape(len(same), -1)))
 
 
-def _compare(group: pd.DataFrame) -> pd.DataFrame:
-    """Links within one block of a bucket, or between two. A pair that meets in
-    several buckets is counted in that with the smallest number."""
-    bucket = group["bucket"].iloc[0]
-    vectors = np.stack(group["embedding"]).astype(float)
+def _close_pairs(unit: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of one group, of which each is a run, with a cosine of 0.98 or
+    more. Groups of one size are compared together."""
+    pairs = [(np.zeros(0, np.int64),) * 2]
+    for size in np.unique(sizes[sizes > 1]):
+        rows = starts[sizes == size][:, None] + np.arange(size)
+        at_once = max(1, BLOCK * BLOCK * 4 // int(size) ** 2)
+        for part in (rows[i:i + at_once] for i in range(0, len(rows), at_once)):
+            vectors = unit[part]
+            group, a, b = np.nonzero(np.triu(vectors @ vectors.transpose(0, 2, 1) >= COSINE, 1))
+            pairs.append((part[group, a], part[group, b]))
+    a, b = map(np.concatenate, zip(*pairs))
+    return a, b
+
+
+def _compare(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links within each group of ``rows``, which are sorted by group: one block
+    of a bucket, or two. A pair that meets in several buckets is counted in that
+    with the smallest number."""
+    group = rows[["bucket", "low", "high"]].to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]).any(axis=1)]))
+    vectors = np.stack(rows["embedding"]).astype(float)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    keys = np.stack(group["buckets"]).reshape(len(group), TABLES, -1)
+    a, b = _close_pairs(unit, starts, np.diff(np.append(starts, len(rows))))
+
+    bucket, part = group[:, 0], rows["part"].to_numpy()
+    keys = np.stack(rows["buckets"]).reshape(len(rows), TABLES, -1)
     own = keys[:, :, 0]
-    home = (own == bucket).any(axis=1)
-    part = group["part"].to_numpy()
-    other = part[:, None] != part[None, :] if group["low"].iloc[0] != group["high"].iloc[0] else True
-    a, b = np.nonzero(np.triu((unit @ unit.T >= COSINE) & (home[:, None] | home[None, :]) & other, 1))
+    home = (own == bucket[:, None]).any(axis=1)
+    meant = (home[a] | home[b]) & ((part[a] != part[b]) | (group[a, 1] == group[a, 2]))
+    a, b = a[meant], b[meant]
     first = np.full(len(a), np.iinfo(np.int64).max)
-    root = np.arange(len(group))
+    root = np.arange(len(rows))
     for table in range(TABLES):
         for x, y in ((a, b), (b, a)):
             met = (keys[y, table] == own[x, table][:, None]).any(axis=1)
@@ -100,11 +120,29 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     while len(a) and (root[a] != root[b]).any():
         np.minimum.at(root, a, root[b])
         np.minimum.at(root, b, root[a])
-    copies, counted = group["copies"].to_numpy(), first == bucket
-    links = (np.bincount(a[counted], copies[b[counted]], len(group))
-             + np.bincount(b[counted], copies[a[counted]], len(group)))
-    vector = group["vector"].to_numpy()
-    return pd.DataFrame({"vector": vector, "root": vector[root], "links": links.astype(np.int64)})[(links > 0) | (root != np.arange(len(group)))]
+    copies, counted = rows["copies"].to_numpy(), first == bucket[a]
+    links = (np.bincount(a[counted], copies[b[counted]], len(rows))
+             + np.bincount(b[counted], copies[a[counted]], len(rows)))
+    vector = rows["vector"].to_numpy()
+    return pd.DataFrame({"vector": vector, "root": vector[root], "links": links.astype(np.int64)})[(links > 0) | (root != np.arange(len(rows)))]
+
+
+def _compare_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``_compare`` of all groups of a sorted partition, many at once. A group
+    that a batch may have cut waits for the next one."""
+    waiting = None
+    for batch in batches:
+        rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+        last = (rows[["bucket", "low", "high"]] == rows[["bucket", "low", "high"]].iloc[-1]).all(axis=1)
+        waiting = rows[last]
+        yield from _by_length(rows[~last])
+    if waiting is not None:
+        yield from _by_length(waiting)
+
+
+def _by_length(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    for _, same in rows.groupby(rows["embedding"].map(len)):
+        yield _compare(same)
 
 
 def _comparable(embedding: Column) -> Column:
@@ -143,8 +181,9 @@ def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_column
     compared = (placed.select("vector", "bucket", "part", F.least("part", "with").alias("low"),
                               F.greatest("part", "with").alias("high"))
                 .join(hashed.select("vector", "embedding", "copies", "buckets"), "vector"))
-    links = materialize(compared.groupBy("bucket", "low", "high").applyInPandas(
-        _compare, "vector long, root long, links long"), "vector-links")
+    group = ["bucket", "low", "high"]
+    links = materialize(compared.repartition(*group).sortWithinPartitions(*group).mapInPandas(
+        _compare_sorted, "vector long, root long, links long"), "vector-links")
 
     groups = connected_components(links.select(F.col("vector").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("vector").agg(F.sum("links").alias("links"))
