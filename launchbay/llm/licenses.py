@@ -1,7 +1,7 @@
 """Licence notices in text, found by comparing it with licence templates.
 
-Each line of a text, and each block of lines between blank ones, is compared
-with every template by the Dice coefficient of their word pairs. Texts whose
+Each line of a text, and each block of lines between those without a letter or
+digit, is compared with every template by the Dice coefficient of their word pairs. Texts whose
 sizes differ too much can't reach the least coefficient, so a template is
 only counted against passages within its size bounds.
 """
@@ -13,52 +13,13 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchbay.llm.license_texts import NAMES, NOTICES, PASSAGES
+
 DICE = 0.8
 
-#: SPDX identifiers and the names that notices call the licences by.
-NAMES = {
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
-    "Apache-2.0": "the Apache License, Version 2.0",
-    "BSD-2-Clause": "the 2-Clause BSD License",
-    "BSD-3-Clause": "the 3-Clause BSD License",
-    "CC-BY-4.0": "CC BY 4.0",
-    "CC-BY-NC-4.0": "CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "CC BY-SA 4.0",
-    "CC0-1.0": "CC0 1.0 Universal",
-    "GPL-2.0": "the GNU General Public License, version 2",
-    "GPL-3.0": "the GNU General Public License, version 3",
-    "ISC": "the ISC License",
-    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
-    "MIT": "the MIT License",
-    "MPL-2.0": "the Mozilla Public License, version 2.0",
-    "Unlicense": "the Unlicense",
-}
-NOTICES = ("Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}",
-           "This software is released under the terms of {}")
-#: Passages of the licences' own texts and standard headers.
-PASSAGES = {
-    "Apache-2.0": [
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0"],
-    "GPL-3.0": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."],
-    "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "MIT": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions:"],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
-        "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
-}
+#: What parts blocks: one or more lines without a letter or digit, such as the
+#: bare comment signs between the paragraphs of a file's header.
+BLANK_LINES = r"\n[^\p{L}\p{M}\p{N}]*\n"
 
 
 def templates() -> list[tuple[str, str]]:
@@ -91,16 +52,18 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                   given: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per passage that a template matches: the document's id, ``row``
     (its number), ``kind`` (``line`` or ``block``), ``passage`` (its number,
-    from 0), ``license`` and ``dice``.
+    from 0), ``license``, ``dice`` and ``licenses``.
 
-    The most similar template counts; of equals, the first licence by name.
+    The most similar template counts. Licences share paragraphs: ``licenses``
+    holds all those with an equally similar one, sorted, and ``license`` the first.
     A block of one line is only reported as a line. Null and empty texts
     match nothing. ``given`` replaces the templates with ``(licence, text)``.
     """
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                            F.col(text_column).alias("text"))
     parts = F.array(F.struct(F.lit("line").alias("kind"), F.split("text", "\n").alias("passages")),
-                    F.struct(F.lit("block").alias("kind"), F.split("text", r"\n[ \t\r]*\n").alias("passages")))
+                    F.struct(F.lit("block").alias("kind"),
+                             F.split(F.concat(F.lit("\n"), "text", F.lit("\n")), BLANK_LINES).alias("passages")))
     passages = (numbered.select("row", "id", F.explode(parts).alias("part"))
                 .select("row", "id", "part.kind", F.posexplode("part.passages").alias("passage", "text"))
                 .where("kind = 'line' or contains(trim(both '\n' from text), '\n')"))
@@ -115,6 +78,10 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
               .groupBy("row", "id", "kind", "passage", "size", "template", "license", "template_size")
               .agg(F.sum(F.least("count", "times")).alias("common")))
     scored = common.withColumn("dice", 2 * F.col("common") / (F.col("size") + F.col("template_size")))
-    best = F.min(F.struct((-F.col("dice")).alias("order"), "license", "dice")).alias("best")
-    return (scored.where(F.col("dice") >= dice).groupBy("row", "id", "kind", "passage").agg(best)
-            .select(F.col("id").alias(id_column), "row", "kind", "passage", "best.license", "best.dice"))
+    # At most one entry for each template.
+    matched = (scored.where(F.col("dice") >= dice).groupBy("row", "id", "kind", "passage")
+               .agg(F.max("dice").alias("dice"), F.collect_set(F.struct("dice", "license")).alias("found")))
+    best = F.filter("found", lambda one: one["dice"] == F.col("dice"))
+    return (matched.withColumn("licenses", F.array_sort(F.array_distinct(F.transform(best, lambda one: one["license"]))))
+            .select(F.col("id").alias(id_column), "row", "kind", "passage", F.get("licenses", F.lit(0)).alias("license"),
+                    "dice", "licenses"))

@@ -15,7 +15,7 @@ def pairs(text: str) -> Counter:
 
 def expected(text: str | None) -> list[tuple]:
     found = []
-    for kind, parts in (("line", (text or "").split("\n")), ("block", re.split(r"\n[ \t\r]*\n", text or ""))):
+    for kind, parts in (("line", (text or "").split("\n")), ("block", re.split(r"\n[\W_]*\n", f"\n{text or ''}\n"))):
         for number, part in enumerate(parts):
             own = pairs(part)
             scores = [(-2 * (own & t).total() / (own.total() + t.total()), name)
@@ -39,3 +39,17 @@ def test_matches_equal_comparing_all(spark):
     assert got == sorted(((i, *row) for i, t, *_ in data for row in expected(t)), key=str)
     assert {"MIT", "CC-BY-NC-4.0", "CC-BY-4.0", "GPL-3.0"} <= {row[3] for row in got}
     assert licenses.find_licenses(frame.limit(0)).isEmpty()
+
+
+def test_every_licence_is_found_in_comments(spark):
+    """Headers as source files carry them, wrapped behind comment signs."""
+    def comment(paragraphs, sign):
+        wrapped = ["\n".join(f"{sign} {line}" for line in re.findall(r".{1,70}(?:\s|$)", text)) for text in paragraphs]
+        return "/*\n" + f"\n{sign}\n".join(wrapped) + "\n*/\ncode follows here"
+
+    data = [(name, comment(texts, sign)) for name, texts in licenses.PASSAGES.items() for sign in ("#", " *", "//")]
+    rows = licenses.find_licenses(spark.createDataFrame(data, "doc_id string, text string")).collect()
+    found = Counter((r.doc_id, name) for r in rows for name in r.licenses if r.kind == "block")
+    for name, texts in licenses.PASSAGES.items():
+        long = [text for text in texts if len(text) > 70]
+        assert found[name, name] >= 3 * len(long)
