@@ -1,11 +1,11 @@
 """Benchmark passages that occur in training documents.
 
-Every run of 13 words of a benchmark item is a window. The training tokens'
-positions are searched from the window's rarest term: each posting of it,
-moved back by the term's place in the window, is where the window would
-start. Where the second rarest term's posting gives the same start, the
-whole phrase is compared; where it doesn't, the words around are compared
-without their order, which finds edited passages.
+Every run of 13 words of a benchmark item is a window. A positional inverted
+index stores where the training documents hold the benchmark's terms. A
+window is searched by the posting lists of its two rarest terms, each moved
+back by the term's place in the window: where both lists hold the same start,
+the whole phrase is compared. Where they only come close, the words around are
+compared without their order, which finds edited passages.
 """
 
 from __future__ import annotations
@@ -47,14 +47,18 @@ def windows(benchmark: DataFrame, id_column: str = "item_id", text_column: str =
             .select("item", F.slice("words", F.col("start"), F.lit(size)).alias("phrase")).distinct())
 
 
-def _anchored(phrases: DataFrame, tokens: DataFrame) -> DataFrame:
+def positional_index(tokens: DataFrame, terms: DataFrame) -> DataFrame:
+    """Store the postings ``(term, row, pos)`` of ``terms(term)``, each once, in
+    ``tokens(row, tokens)``; positions count words from 0."""
+    words = tokens.select("row", F.posexplode(F.split("tokens", " ")).alias("pos", "term"))
+    return materialize(words.join(broadcast_below(terms), "term").select("term", "row", "pos"), "postings")
+
+
+def _anchored(phrases: DataFrame, index: DataFrame) -> DataFrame:
     """Each window with the two rarest of its terms that documents hold, and
     their places. Windows without any such term are left out."""
     terms = phrases.select("window", "phrase", F.posexplode("phrase").alias("at", "term"))
-    vocabulary = materialize(terms.select("term").distinct(), "benchmark-terms")
-    counts = (tokens.select(F.explode(F.split("tokens", " ")).alias("term"))
-              .join(broadcast_below(vocabulary), "term").groupBy("term").count())
-    ranked = terms.join(counts, "term").withColumn("rank", F.row_number().over(
+    ranked = terms.join(index.groupBy("term").count(), "term").withColumn("rank", F.row_number().over(
         Window.partitionBy("window").orderBy("count", "term", "at")))
     return ranked.where("rank <= 2").groupBy("window", "phrase").agg(
         F.max(F.when(F.col("rank") == 1, F.col("term"))).alias("term"),
@@ -63,33 +67,47 @@ def _anchored(phrases: DataFrame, tokens: DataFrame) -> DataFrame:
         F.max(F.when(F.col("rank") == 2, F.col("at"))).alias("next_at"))
 
 
-def matches(tokens: DataFrame, phrases: DataFrame) -> DataFrame:
+def _starts(index: DataFrame, anchored: DataFrame, longest: int) -> DataFrame:
+    """``(row, window, start)``: where a window's rarest term puts its start,
+    and the second rarest, if there is one, occurs nearby."""
+    def moved(term: str, at: str, enough: Column) -> DataFrame:
+        lists = anchored.select("window", F.col(term).alias("term"), F.col(at).alias("at"), enough.alias("enough"))
+        return index.join(F.broadcast(lists), "term").select(
+            "row", "window", (F.col("pos") - F.col("at")).alias("start"), F.lit(term == "term").alias("rarest"), "enough")
+
+    both = moved("term", "at", F.col("next_term").isNull()).unionByName(moved("next_term", "next_at", F.lit(True)))
+    reach = longest + NEAR_SLACK
+    nearby = Window.partitionBy("row", "window").orderBy("start").rangeBetween(-reach, reach)
+    return both.withColumn("met", F.max("enough").over(nearby)).where("rarest and met").select("row", "window", "start")
+
+
+def matches(tokens: DataFrame, phrases: DataFrame, longest: int = WINDOW_WORDS) -> DataFrame:
     """``(row, window, start, length, exact)``: where windows occur.
 
     ``tokens(row, tokens)`` is a stored table of training texts as
-    ``tokenized`` gives them; ``phrases(window, phrase)`` holds
-    each window once, under a number. All exact matches are found. The others hold at
-    least 80% of a window's distinct words within four words of it, its
-    rarest one at its place.
+    ``tokenized`` gives them; ``phrases(window, phrase)`` holds each window
+    once, under a number, with ``longest`` words at most. All exact matches are
+    found. The others hold at least 80% of a window's distinct words within
+    four words of it, its rarest one at its place.
     """
-    anchored = materialize(_anchored(phrases, tokens), "anchored-windows")
+    terms = materialize(phrases.select(F.explode("phrase").alias("term")).distinct(), "benchmark-terms")
+    index = positional_index(tokens, terms)
+    anchored = materialize(_anchored(phrases, index), "anchored-windows")
     passes = max(1, math.ceil(phrases.count() / WINDOWS_PER_PASS))
     found = None
     for part in range(passes):
         # At most WINDOWS_PER_PASS windows of 13 words each.
-        some = F.broadcast(anchored.where(F.col("window") % passes == part))
-        postings = tokens.select("row", F.split("tokens", " ").alias("words")).select(
-            "row", "words", F.posexplode("words").alias("pos", "term"))
-        start = F.col("pos") - F.col("at")
-        length = F.size("phrase")
-        exact = ((start >= 0)
-                 & (F.col("next_term").isNull() | (F.get("words", start + F.col("next_at")) == F.col("next_term")))
-                 & (F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("phrase")))
+        some = anchored.where(F.col("window") % passes == part)
+        starts = materialize(_starts(index, some, longest), "starts")
+        rows = broadcast_below(materialize(starts.select("row").distinct(), "searched-rows"))
+        words = tokens.join(rows, "row", "left_semi").select("row", F.split("tokens", " ").alias("words"))
+        start, length = F.col("start"), F.size("phrase")
+        exact = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("phrase"))
         around = F.slice("words", F.greatest(start - NEAR_SLACK, F.lit(0)) + 1, length + 2 * NEAR_SLACK)
         near = (F.array_contains(around, F.col("next_term"))
                 & (F.size(F.array_intersect("phrase", around)) >= NEAR_SHARE * F.size(F.array_distinct("phrase"))))
-        hits = (postings.join(some, "term").where(exact | near)
-                .select("row", "window", start.alias("start"), length.alias("length"), exact.alias("exact")))
+        hits = (words.join(broadcast_below(starts), "row").join(F.broadcast(some), "window").where(exact | near)
+                .select("row", "window", "start", length.alias("length"), exact.alias("exact")))
         found = hits if found is None else found.unionByName(hits)
     return found
 
@@ -110,16 +128,16 @@ def _hits(tokens: DataFrame, benchmark: DataFrame, item_column: str, text_column
     named = materialize(windows(benchmark, item_column, text_column), "windows")
     phrases = materialize(named.select("phrase").distinct().select(
         F.monotonically_increasing_id().alias("window"), "phrase"), "phrases")
-    names = named.join(phrases, "phrase").groupBy("window").agg(F.collect_set(F.col("item").cast("string")).alias("names"))
+    names = materialize(named.join(phrases, "phrase").select("window", F.col("item").cast("string").alias("item")), "window-items")
+    found = materialize(matches(tokens, phrases), "matches")
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    by_window = matches(tokens, phrases).groupBy("row", "window").agg(
-        F.collect_set(F.when(F.col("exact"), span)).alias("spans"))
-    by_row = by_window.join(names, "window").groupBy("row").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list(F.when(F.size("spans") > 0, F.col("names"))))).alias("items"),
-        F.array_distinct(F.flatten(F.collect_list("names"))).alias("seen"))
-    return by_row.select("row", _covered(F.col("spans")).alias("n_hit"), F.array_sort("items").alias("items"),
-                         F.array_sort(F.array_except("seen", "items")).alias("near_items"))
+    spans = found.where("exact").groupBy("row").agg(F.collect_set(span).alias("spans"))
+    items = (found.groupBy("row", "window").agg(F.max("exact").alias("exact")).join(broadcast_below(names), "window")
+             .groupBy("row", "item").agg(F.max("exact").alias("exact"))
+             .groupBy("row").agg(F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item")))).alias("items"),
+                                 F.array_sort(F.collect_list(F.when(~F.col("exact"), F.col("item")))).alias("near_items")))
+    return items.join(spans, "row", "left").select(
+        "row", F.coalesce(_covered(F.col("spans")), F.lit(0).cast("long")).alias("n_hit"), "items", "near_items")
 
 
 def _n_words(tokens: Column) -> Column:
@@ -142,7 +160,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     stored = materialize(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
         tokenized(F.col(text_column)).alias("tokens")), "tokens")
-    hits = _hits(stored, benchmark, item_column, item_text_column)
+    with temporary_tables(docs.sparkSession):
+        hits = materialize(_hits(stored, benchmark, item_column, item_text_column), "hit-rows", lasting=True)
     none = F.array().cast("array<string>")
     return (stored.select("row", "id", _n_words(F.col("tokens")).alias("n_words")).join(hits, "row", "left")
             .select(F.col("id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
