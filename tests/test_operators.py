@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import assert_same_rows
+from launchbay.operators import positions
 from launchbay.operators.confusion import confusion_counts, dense_confusion_matrix
 from launchbay.operators.metrics import regression_metrics
 from launchbay.operators.positions import seeded_positions
@@ -101,6 +102,13 @@ def test_no_rows_have_no_positions(spark):
     assert n == 0 and out.columns == ["row_id", "a", "b"] and out.isEmpty()
 
 
+def test_rows_are_stored_without_a_shuffle(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(positions, "materialize", lambda df, label: stored.append(df) or materialize(df, label))
+    seeded_positions(spark.range(100).toDF("a"))
+    assert [df._jdf.queryExecution().toString().count("Exchange") for df in stored] == [0]
+
+
 def test_positions_split_huge_copy_groups(spark):
     rows = [(1, "same")] * 2500 + [(i, "x") for i in range(40)]
     df = spark.createDataFrame(rows, "a long, b string")
