@@ -350,29 +350,35 @@ def shuttle_type_variants(shuttles: DataFrame) -> DataFrame:
                                spellings.alias("spellings"))
 
 
+def _content(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row, of its columns forwards and backwards."""
+    marked = [c for name in columns for c in (F.col(name), F.col(name).isNull())]
+    return [F.xxhash64(*marked).alias("_forwards"), F.xxhash64(*marked[::-1]).alias("_backwards")]
+
+
 def model_input_changes(before: DataFrame, after: DataFrame, key: str = "company_id") -> DataFrame:
     """Per ``key``, the rows of two versions of a model input table and the
     rows one would add and remove to turn the first into the second.
 
     Rows compare by value as multisets (a row present twice before and
-    three times after is one added row; NaN equals NaN). Each version is
-    first reduced to one row per distinct row with its count (exact copies
-    combine on every task), the two are joined on all columns, and the
-    differences are summed per key, so no per-key group is ever collected.
-    Tables without nulls, such as model input tables, compare exactly.
+    three times after is one added row; NaN equals NaN). Of each row only the
+    key and 128 bits of hashes are shuffled, once for both versions; among a
+    trillion different rows of one key, any two share theirs with a chance of
+    one in 10^14. Copies combine on every task, and the differences are summed
+    per key, so no per-key group is ever collected.
     """
     columns = before.columns
     if after.columns != columns:
         raise ValueError("both versions must have the same columns in the same order")
-    counted = [df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
-               for df, name in ((before, "_before"), (after, "_after"))]
-    zero = F.lit(0).cast("long")
-    b, a = F.coalesce(F.col("_before"), zero), F.coalesce(F.col("_after"), zero)
-    return (counted[0].join(counted[1], columns, "full")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    rows = before.select(key, *_content(columns), one.alias("_before"), none.alias("_after")).unionByName(
+        after.select(key, *_content(columns), none.alias("_before"), one.alias("_after")))
+    b, a = F.col("_before"), F.col("_after")
+    return (rows.groupBy(key, "_forwards", "_backwards").agg(F.sum(b).alias("_before"), F.sum(a).alias("_after"))
             .groupBy(key)
             .agg(F.sum(b).alias("rows_before"), F.sum(a).alias("rows_after"),
-                 F.sum(F.greatest(a - b, zero)).alias("rows_added"),
-                 F.sum(F.greatest(b - a, zero)).alias("rows_removed")))
+                 F.sum(F.greatest(a - b, none)).alias("rows_added"),
+                 F.sum(F.greatest(b - a, none)).alias("rows_removed")))
 
 
 def price_rule_changes(joined: DataFrame, price: str, other_price: str,

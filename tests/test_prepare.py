@@ -128,6 +128,18 @@ def test_model_input_changes_compare_multisets(spark):
     assert got == {1: (3, 3, 1, 1), 2: (1, 0, 0, 1), 3: (0, 1, 1, 0)}
 
 
+def test_model_input_changes_shuffle_no_whole_rows(spark, capsys):
+    schema = "company_id long, price double, kind string"
+    before = spark.createDataFrame([(1, 0.0, "a"), (1, 2.0, "")], schema)
+    after = spark.createDataFrame([(1, -0.0, "a"), (1, 2.0, "b")], schema)
+    changes = audits.model_input_changes(before, after)
+    assert [tuple(r) for r in changes.collect()] == [(1, 2, 2, 1, 1)]
+    capsys.readouterr()
+    changes.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffles and not any("kind#" in line for line in shuffles)
+
+
 def test_preprocess_shuttles_with_every_separator(spark):
     def s(i, price):
         return (i, "loc", "A", "ion", "v", 2.0, 4, "strict", 3.0, "t", "f", price, 1)
