@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from array import array
 
 import numpy as np
@@ -29,6 +30,18 @@ def test_random_blocks_round_trip_and_repeats_shrink():
     assert len(blocks.encode(np.tile(phrase, 40))) < 2000
 
 
+def test_memory_of_encoding_does_not_grow_with_the_ids():
+    ids = np.arange(400_000, dtype=np.uint32) % 997
+    tracemalloc.start()
+    try:
+        data = blocks.encode(ids, block=100)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(ids)
+    assert (blocks.decode(data) == ids).all()
+
+
 def test_damage_is_found_and_ids_are_bounded():
     data = bytearray(blocks.encode(np.arange(3000) % 17, block=1000))
     data[-30] ^= 4
